@@ -21,6 +21,7 @@ JOBS = {
     "forward_records": relay_jobs.forward_records,
     "assign_panes": relay_jobs.assign_panes,
     "count_per_pane": relay_jobs.count_per_pane,
+    "incremental_pane_counts": relay_jobs.incremental_pane_counts,
     "idle_signals": relay_jobs.idle_signals,
     "heartbeat_loop": relay_jobs.heartbeat_loop,
     "relay": relay_jobs.relay_job,

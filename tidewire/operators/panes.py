@@ -53,18 +53,22 @@ def _internal_keys(keys: Sequence[str]) -> list[str]:
     return [f"_k{i}" for i in range(len(keys))]
 
 
-def _times_of(df: DataFrame, keys: Sequence[str], ts_col: str, pane_us: Column) -> DataFrame:
-    """Distinct arrival micros per key with their row counts and pane length;
-    key columns are renamed to internal names."""
+def _times_of(
+    df: DataFrame, keys: Sequence[str], ts_col: str, pane_us: Column, weight_col: str | None = None
+) -> DataFrame:
+    """Distinct arrival micros per key with their row counts (or summed
+    weights) and pane length; key columns are renamed to internal names."""
     ks = _internal_keys(keys)
+    weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
     return (
         df.select(
             *[F.col(k).alias(ik) for k, ik in zip(keys, ks)],
             pane_us.cast("long").alias("d"),
             micros(ts_col).alias("t"),
+            weight.alias("w"),
         )
         .groupBy(*ks, "d", "t")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("w").alias("n"))
         .withColumn("b", F.floor(F.col("t") / F.col("d")).cast("long"))
     )
 
@@ -239,6 +243,7 @@ def pane_buckets(
     *,
     segment_times: int = SEGMENT_TIMES,
     segment_buckets: int = SEGMENT_BUCKETS,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Bucket table of the panes of ``df``.
 
@@ -257,7 +262,7 @@ def pane_buckets(
     ks = _internal_keys(keys)
     spark = df.sparkSession
     checkpoint_dir(spark)
-    times = _times_of(df, keys, ts_col, pane_us)
+    times = _times_of(df, keys, ts_col, pane_us, weight_col)
     segs = _segments(times, ks, segment_times, segment_buckets)
     g_seg = [*ks, "d", "seg"]
     data = (
@@ -364,6 +369,8 @@ def pane_counts(
     **segmenting,
 ) -> DataFrame:
     """Rows per pane: key columns, ``pane_start``, ``pane_us`` and ``n``.
+    With ``weight_col`` (in ``segmenting``) ``n`` sums that column instead; a
+    row of weight 0 still takes part in cutting the panes.
 
     The walk already counts each bucket's rows on either side of its pane
     start, so the counts come from the bucket table without reading the rows

@@ -451,6 +451,7 @@ ORACLE_SQL: dict[str, str] = {
     "forward_records": FORWARDED_RECORDS_SQL,
     "assign_panes": ROWS_WITH_PANES_SQL,
     "count_per_pane": ROWS_PER_PANE_SQL,
+    "incremental_pane_counts": ROWS_PER_PANE_SQL,
     "idle_signals": IDLE_SIGNAL_SQL,
     "heartbeat_loop": HEARTBEAT_PER_PANE_SQL,
     "relay": RELAY_OUTPUT_SQL,

@@ -16,6 +16,7 @@ from tidewire.plans.common import fleet_messages, messages, subscriptions
 from tidewire.session import scratch_dir
 from tidewire.sources.tables import read_named
 from tidewire.sources.topics import publish, read_published
+from tidewire.streaming.incremental import PaneTable
 
 MESSAGE_COLUMNS = ["subscription", "topic", "message_id", "publish_ts", "arrival_ts", "payload", "attributes"]
 
@@ -126,3 +127,22 @@ def quarantine_invalid_payloads(spark: SparkSession, base_dir: str) -> DataFrame
     status.write.partitionBy("status").parquet(root)
     back = spark.read.parquet(root)
     return back.select("subscription", "message_id", "arrival_ts", "status", "text")
+
+
+def incremental_pane_counts(
+    spark: SparkSession, base_dir: str, pane_seconds: int = DEFAULT_PANE_SECONDS, increments: int = 3
+) -> DataFrame:
+    """Keep a pane-count table current while the log grows: the log is cut
+    into ``increments`` consecutive arrival-time slices, merged one after the
+    other into a pane table, and the final table is returned."""
+    rows = messages(spark, base_dir).select("subscription", "arrival_ts")
+    lo, hi = rows.agg(F.min(F.unix_micros("arrival_ts")), F.max(F.unix_micros("arrival_ts"))).first()
+    table = PaneTable(spark, scratch_dir(spark, "pane_table"), pane_seconds * 1_000_000)
+    if lo is None:
+        return table.read()
+    step = (hi - lo) // increments + 1
+    for i in range(increments):
+        a, b = lo + i * step, lo + (i + 1) * step
+        part = rows.filter((F.unix_micros("arrival_ts") >= a) & (F.unix_micros("arrival_ts") < b))
+        table.merge(part, i)
+    return table.read()

@@ -19,6 +19,11 @@ class SchemaMismatch(ValueError):
     """A file's columns do not match the declared schema."""
 
 
+# (session id, path, declared schema) already checked in this process; a
+# recorded table is verified once per session, not on every read.
+_VERIFIED: set[tuple[int, str, str]] = set()
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<base_dir>/<name>.parquet``."""
     return os.path.join(base_dir, f"{name}.parquet")
@@ -57,9 +62,11 @@ def read_table(
     footers only) and compared with the declaration first.  With ``stream`` the
     result is a streaming DataFrame over the folder.
     """
-    if verify:
+    memo = (id(spark.sparkContext), path, schema.json())
+    if verify and (stream or memo not in _VERIFIED):
         found = spark.read.option("mergeSchema", "true").parquet(path).schema
         check_schema(found, schema, path)
+        _VERIFIED.add(memo)
     if stream:
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
