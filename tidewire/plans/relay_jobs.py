@@ -14,8 +14,9 @@ from tidewire.operators.panes import DEFAULT_PANE_SECONDS, assign_panes as tag_p
 from tidewire.operators.pane_reports import relay_fleet as fleet_outputs
 from tidewire.plans.common import fleet_messages, messages, subscriptions
 from tidewire.session import scratch_dir
-from tidewire.sources.tables import read_named
+from tidewire.sources.tables import read_named, table_path
 from tidewire.sources.topics import publish, read_published
+from tidewire.streaming.forward import start_forward_records
 from tidewire.streaming.incremental import PaneTable
 
 MESSAGE_COLUMNS = ["subscription", "topic", "message_id", "publish_ts", "arrival_ts", "payload", "attributes"]
@@ -92,8 +93,15 @@ def heartbeat_loop(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAU
 
 
 def forward_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every non-heartbeat payload, decoded and re-encoded."""
-    return relay.forward_records(messages(spark, base_dir)).select("subscription", "message_id", "arrival_ts", "payload")
+    """Relay every non-heartbeat payload of the log to the record topic with
+    the stateless streaming job (available-now trigger, checkpointed), and
+    read the record topic back."""
+    root = scratch_dir(spark, "forward_records")
+    query = start_forward_records(spark, table_path(base_dir, "topic_messages"), root + "/topics", root + "/checkpoint")
+    query.awaitTermination()
+    return read_published(spark, root + "/topics", "forward_records").select(
+        "subscription", "message_id", "arrival_ts", "payload"
+    )
 
 
 def relay_job(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAULT_PANE_SECONDS) -> DataFrame:

@@ -47,6 +47,13 @@ def check_schema(found: StructType, declared: StructType, where: str) -> None:
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -71,6 +78,9 @@ def read_table(
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        if _is_file(spark, path):
+            # a stream source watches a folder: watch the file's folder for it
+            return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
         return reader.parquet(path)
     return spark.read.schema(schema).parquet(path)
 
