@@ -56,7 +56,7 @@ def read_published(spark: SparkSession, root: str, producer: str | None = None)
     """Everything published under ``root`` (by ``producer`` when given), with
     the topic name as a column."""
     pattern = os.path.join(root, "topic=*", f"producer={producer}" if producer else "producer=*", "batch=*")
-    return spark.read.option("basePath", root).parquet(pattern)
+    return spark.read.option("basePath", root).option("mergeSchema", "true").parquet(pattern)
 
 
 def read_topic_messages(spark: SparkSession, root: str, topic: str, stream: bool = False) -> DataFrame:
