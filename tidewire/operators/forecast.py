@@ -16,6 +16,8 @@ from tidewire.functions.payload import is_heartbeat
 from tidewire.functions.timecols import MICROS_PER_DAY, MICROS_PER_HOUR, micros, micros_to_ts
 
 _FEATURES = [
+    "log_silence",
+    "log_mean_n_10",
     "prev_idle",
     "idle_rate_10",
     "idle_rate_100",
@@ -29,8 +31,9 @@ _FEATURES = [
 
 def pane_features(counts: DataFrame) -> DataFrame:
     """Per pane, features known when it opens: the history of earlier panes of
-    its subscription and the hour of day.  The label ``idle`` is whether the
-    pane itself holds exactly one row."""
+    its subscription, the silence since the previous pane closed and the hour
+    of day.  The label ``idle`` is whether the pane itself holds exactly one
+    row; its count is never used."""
     w = Window.partitionBy("subscription").orderBy("pane_start")
     idle = (F.col("n") == 1).cast("double")
     hod = F.pmod(F.floor(micros("pane_start") / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("double")
@@ -46,6 +49,13 @@ def pane_features(counts: DataFrame) -> DataFrame:
         F.coalesce(F.avg(idle).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)).alias("idle_rate_all"),
         F.log1p(F.coalesce(F.lag("n").over(w), F.lit(0)).cast("double")).alias("log_prev_n"),
         F.log1p(F.coalesce((prev_start - prev_prev_start) / F.lit(1e6), F.lit(0.0))).alias("log_prev_gap"),
+        F.log1p(
+            F.greatest(
+                F.coalesce((micros("pane_start") - prev_start) / F.lit(1e6) - F.col("pane_seconds"), F.lit(0.0)),
+                F.lit(0.0),
+            )
+        ).alias("log_silence"),
+        F.log1p(F.coalesce(F.avg("n").over(w.rowsBetween(-10, -1)), F.lit(0.0))).alias("log_mean_n_10"),
         F.sin(hod * F.lit(2 * 3.141592653589793 / 24)).alias("hod_sin"),
         F.cos(hod * F.lit(2 * 3.141592653589793 / 24)).alias("hod_cos"),
     )
