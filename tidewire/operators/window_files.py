@@ -135,10 +135,14 @@ def write_windowed_text(
     shard_col: str | None = None,
     text_col: str = "text",
     group_cols: tuple[str, ...] = (),
+    keep_existing: bool = False,
 ) -> DataFrame:
     """Write ``rows`` as text files, one file per (window, shard), and return
     the manifest (group columns, window bounds, shard, num_shards, file path).
 
+    With ``keep_existing`` a file that already exists is kept and listed
+    instead of refused; a retried write of the same rows uses it.
+
     ``rows`` needs ``window_start``/``window_end``; a row without a window
     fails the job.  Rows with null text are not written.  The shard is
     ``shard_col`` modulo N when given, else a hash of the text.  Each
@@ -182,9 +186,9 @@ def write_windowed_text(
         name = f"{prefix}-{_stamp(int(parts['_ws']))}-{_stamp(int(parts['_we']))}-{parts['_shard']}-of-{n}"
         dst = jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, *sub, name))
         moves.append((src, fs.makeQualified(dst), [parts["~" + g] for g in group_cols], parts))
-    taken = [str(d) for _, d, _, _ in moves if fs.exists(d)]
-    if taken:
-        raise FileExistsError(f"refusing to overwrite window files: {taken[:3]}")
+    taken = {str(d) for _, d, _, _ in moves if fs.exists(d)}
+    if taken and not keep_existing:
+        raise FileExistsError(f"refusing to overwrite window files: {sorted(taken)[:3]}")
     if len({str(d) for _, d, _, _ in moves}) != len(moves):
         raise FileExistsError("two (window, shard) pairs map to the same file name")
     for parent in {str(d.getParent()) for _, d, _, _ in moves}:
@@ -192,6 +196,8 @@ def write_windowed_text(
 
     def move(item):
         src, dst, sub, parts = item
+        if str(dst) in taken:
+            return (*sub, int(parts["_ws"]), int(parts["_we"]), int(parts["_shard"]), n, str(dst))
         if not fs.rename(src, dst):
             raise OSError(f"could not move {src} to {dst}")
         return (*sub, int(parts["_ws"]), int(parts["_we"]), int(parts["_shard"]), n, str(dst))
