@@ -24,6 +24,9 @@ JOBS = {
     "incremental_pane_counts": relay_jobs.incremental_pane_counts,
     "idle_signals": relay_jobs.idle_signals,
     "heartbeat_loop": relay_jobs.heartbeat_loop,
+    "filter_count_equals": relay_jobs.filter_count_equals,
+    "counts_to_messages": relay_jobs.counts_to_messages,
+    "heartbeat_messages": relay_jobs.heartbeat_messages,
     "relay": relay_jobs.relay_job,
     "relay_fleet": relay_jobs.relay_fleet,
     "forward_records_deduplicated": relay_jobs.forward_records_deduplicated,

@@ -123,6 +123,22 @@ WITH RECURSIVE {panes_cte(_D5)}
 SELECT subscription, {ts("pane_start_us")} AS pane_start, '1'::BLOB AS payload
 FROM a GROUP BY subscription, pane_start_us HAVING count(*) = 1"""
 
+COUNT_EQUALS_ONE_SQL = f"""
+WITH RECURSIVE {panes_cte(_D5)}
+SELECT subscription, {ts("pane_start_us")} AS pane_start, count(*) AS n
+FROM a GROUP BY subscription, pane_start_us HAVING count(*) = 1"""
+
+COUNT_MESSAGES_SQL = f"""
+WITH RECURSIVE {panes_cte(_D5)}
+SELECT subscription, {ts("pane_start_us")} AS pane_start, encode(count(*)::VARCHAR) AS payload,
+       NULL::MAP(VARCHAR, VARCHAR) AS attributes
+FROM a GROUP BY subscription, pane_start_us"""
+
+HEARTBEAT_MESSAGES_SQL = f"""
+WITH RECURSIVE {panes_cte(_D5)}
+SELECT DISTINCT subscription, {ts("pane_start_us")} AS pane_start, 'dummy'::BLOB AS payload,
+       NULL::MAP(VARCHAR, VARCHAR) AS attributes FROM a"""
+
 HEARTBEAT_PER_PANE_SQL = f"""
 WITH RECURSIVE {panes_cte(_D5)}
 SELECT DISTINCT subscription, {ts("pane_start_us")} AS pane_start, 'dummy'::BLOB AS payload FROM a"""
@@ -454,6 +470,9 @@ ORACLE_SQL: dict[str, str] = {
     "incremental_pane_counts": ROWS_PER_PANE_SQL,
     "idle_signals": IDLE_SIGNAL_SQL,
     "heartbeat_loop": HEARTBEAT_PER_PANE_SQL,
+    "filter_count_equals": COUNT_EQUALS_ONE_SQL,
+    "counts_to_messages": COUNT_MESSAGES_SQL,
+    "heartbeat_messages": HEARTBEAT_MESSAGES_SQL,
     "relay": RELAY_OUTPUT_SQL,
     "relay_fleet": FLEET_RELAY_SQL,
     "forward_records_deduplicated": DEDUPLICATED_RECORDS_SQL,

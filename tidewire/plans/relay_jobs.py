@@ -154,3 +154,31 @@ def incremental_pane_counts(
         part = rows.filter((F.unix_micros("arrival_ts") >= a) & (F.unix_micros("arrival_ts") < b))
         table.merge(part, i)
     return table.read()
+
+
+def _pane_counts(spark: SparkSession, base_dir: str, pane_seconds: int) -> DataFrame:
+    rows = messages(spark, base_dir).select("subscription", "arrival_ts")
+    return pane_counts(rows, seconds_to_micros(pane_seconds))
+
+
+def filter_count_equals(
+    spark: SparkSession, base_dir: str, value: int = relay.IDLE_COUNT, pane_seconds: int = DEFAULT_PANE_SECONDS
+) -> DataFrame:
+    """Panes whose row count equals ``value``."""
+    return relay.filter_count_equals(_pane_counts(spark, base_dir, pane_seconds), value).select(
+        "subscription", "pane_start", "n"
+    )
+
+
+def counts_to_messages(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAULT_PANE_SECONDS) -> DataFrame:
+    """Every pane count as a message holding its decimal digits."""
+    return relay.counts_to_messages(_pane_counts(spark, base_dir, pane_seconds)).select(
+        "subscription", "pane_start", "payload", "attributes"
+    )
+
+
+def heartbeat_messages(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAULT_PANE_SECONDS) -> DataFrame:
+    """One heartbeat message per pane, whatever its count."""
+    return relay.heartbeat_messages(_pane_counts(spark, base_dir, pane_seconds)).select(
+        "subscription", "pane_start", "payload", "attributes"
+    )
