@@ -85,7 +85,10 @@ def _segments(times: DataFrame, ks: list[str], seg_times: int, seg_buckets: int)
     ).cast("long")
     buckets = buckets.withColumn("seg", seg)
     hands = (F.lead("seg").over(w) != F.col("seg")) & (F.lead("b").over(w) == F.col("b") + 1)
-    return buckets.select(*ks, "d", "b", "seg", F.when(hands, F.lead("seg").over(w)).alias("next_seg"))
+    buckets = buckets.select(*ks, "d", "b", "seg", F.when(hands, F.lead("seg").over(w)).alias("next_seg"))
+    # a segment needs a map only when it hands its exit to the next segment
+    feeds = F.max(F.col("next_seg").isNotNull().cast("int")).over(Window.partitionBy(*ks, "d", "seg")) > 0
+    return buckets.withColumn("feeds", feeds)
 
 
 def _next_start(t: np.ndarray, d: int) -> np.ndarray:
@@ -125,6 +128,9 @@ def _segment_map(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     consecutive entries that share an exit."""
     d = int(group[-2])
     role = pdf["role"].to_numpy()
+    if not (role == 0).any():
+        # candidates offered to a segment that feeds no other: nothing to map
+        return pd.DataFrame(columns=[f"_g{i}" for i in range(len(group))] + ["lo", "exit", "runs", "first_b", "last_b", "next_seg"])
     t_all = pdf["t"].to_numpy().astype(np.int64)
     t = np.unique(t_all[role == 0])
     cand = np.unique(t_all[role == 1])
@@ -138,6 +144,7 @@ def _segment_map(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     exits = np.where(has & (last >= last_b * d), last, _NONE)
     brk = np.flatnonzero(np.diff(exits)) + 1
     run = np.concatenate(([0], brk)).astype(np.int64)
+    nxt_seg = pdf.loc[role == 0, "next_seg"].dropna()
     out = pd.DataFrame(
         {
             "lo": entries[run],
@@ -145,6 +152,7 @@ def _segment_map(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
             "runs": np.int64(len(run)),
             "first_b": np.int64(first_b),
             "last_b": np.int64(last_b),
+            "next_seg": np.int64(nxt_seg.max()) if len(nxt_seg) else np.int64(-1),
         }
     )
     return _with_group(out, group)
@@ -161,12 +169,16 @@ def _resolve_chain(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     exit_int = pdf["exit"].fillna(_NONE).to_numpy(dtype=np.int64)
     cuts = np.flatnonzero(np.diff(seg)) + 1
     bounds = zip(np.concatenate(([0], cuts)), np.concatenate((cuts, [len(seg)])))
+    nxt = pdf["next_seg"].to_numpy(dtype=np.int64)
     segs, ents = [], []
     for a, b in bounds:
         segs.append(seg[a])
         ents.append(state)
         i = a + max(int(np.searchsorted(lo[a:b], state, side="right")) - 1, 0)
         state = _NONE if np.isnan(exit_[i]) else int(exit_int[i])
+        # the exit is the entry of the segment this one feeds
+        segs.append(nxt[a])
+        ents.append(state)
     out = pd.DataFrame({"seg": np.array(segs, dtype=np.int64), "entry": _nullable(np.array(ents, dtype=np.int64))})
     return _with_group(out, group)
 
@@ -267,29 +279,31 @@ def pane_buckets(
     g_seg = [*ks, "d", "seg"]
     data = (
         times.join(segs, [*ks, "d", "b"])
-        .select(*ks, "d", "seg", "next_seg", "t", "n")
+        .select(*ks, "d", "seg", "next_seg", "feeds", "t", "n")
         .repartition(*g_seg)
         .checkpoint()
     )
-    # a segment's entry candidates are the times of the bucket just before it
-    walk_in = data.select(*g_seg, "t", F.lit(0).alias("role")).unionByName(
+    # Only segments that hand their exit to the next segment need a map; the
+    # common single-segment key skips the map and chain steps entirely.  A
+    # segment's entry candidates are the times of the bucket just before it.
+    walk_in = data.filter("feeds").select(*g_seg, "next_seg", "t", F.lit(0).alias("role")).unionByName(
         data.filter(F.col("next_seg").isNotNull()).select(
-            *ks, "d", F.col("next_seg").alias("seg"), "t", F.lit(1).alias("role")
+            *ks, "d", F.col("next_seg").alias("seg"), F.lit(None).cast("long").alias("next_seg"), "t", F.lit(1).alias("role")
         )
     )
     maps = _ungroup(
         walk_in.groupBy(*g_seg).applyInPandas(
             _segment_map,
-            _grouped_schema(walk_in, g_seg, _fields("lo", "exit", "runs", "first_b", "last_b")),
+            _grouped_schema(walk_in, g_seg, _fields("lo", "exit", "runs", "first_b", "last_b", "next_seg")),
         ),
         g_seg,
     )
 
-    # A segment heads a chain when its entry is known without walking: it is
-    # the first, follows empty buckets, or follows a segment whose exit does
-    # not depend on its entry.  Rows are map runs ordered by (seg, lo); the
-    # first run of a segment has lo = none and sees the previous segment's
-    # last run just before it.
+    # Among the mapped segments, one heads a chain when its entry is known
+    # without walking: it is the first, follows empty buckets, or follows a
+    # segment whose exit does not depend on its entry.  Rows are map runs
+    # ordered by (seg, lo); the first run of a segment has lo = none and sees
+    # the previous mapped segment's last run just before it.
     w = Window.partitionBy(*ks, "d").orderBy("seg", "lo")
     first_run = F.col("lo") == F.lit(int(_NONE))
     adjacent = F.coalesce(F.lag("last_b").over(w) == F.col("first_b") - 1, F.lit(False))
@@ -299,6 +313,7 @@ def pane_buckets(
         *g_seg,
         "lo",
         "exit",
+        "next_seg",
         is_head.alias("is_head"),
         F.when(is_head, F.struct(F.when(adjacent, F.lag("exit").over(w)).alias("v"))).alias("head"),
     )
@@ -307,6 +322,7 @@ def pane_buckets(
         *g_seg,
         "lo",
         "exit",
+        "next_seg",
         F.sum(F.col("is_head").cast("long")).over(running).alias("chain"),
         F.last("head", ignorenulls=True).over(running)["v"].alias("head_entry"),
     )
@@ -318,7 +334,9 @@ def pane_buckets(
         g_chain,
     )
 
-    assign_in = data.join(entries.select(*g_seg, "entry"), g_seg).select(*g_seg, "t", "n", "entry")
+    # a segment that no map feeds starts from "no pane open"
+    entries = entries.select(*g_seg, "entry").dropDuplicates(g_seg)
+    assign_in = data.join(entries, g_seg, "left").select(*g_seg, "t", "n", "entry")
     buckets = _ungroup(
         assign_in.groupBy(*g_seg).applyInPandas(
             _segment_buckets,
