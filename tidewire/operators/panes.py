@@ -297,8 +297,27 @@ def pane_buckets(
             _grouped_schema(walk_in, g_seg, _fields("lo", "exit", "runs", "first_b", "last_b", "next_seg")),
         ),
         g_seg,
+    ).checkpoint()
+
+    if maps.isEmpty():
+        # no segment hands an exit to another: every walk starts from "no pane open"
+        assign_in = data.select(*g_seg, "t", "n", F.lit(None).cast("long").alias("entry"))
+    else:
+        assign_in = _resolved(data, maps, ks, g_seg)
+    buckets = _ungroup(
+        assign_in.groupBy(*g_seg).applyInPandas(
+            _segment_buckets,
+            _grouped_schema(assign_in, g_seg, _fields("b", "start", "carry", "n_before", "n_after")),
+        ),
+        g_seg,
     )
+    return buckets.select(
+        *[F.col(ik).alias(k) for k, ik in zip(keys, ks)], "d", "b", "start", "carry", "n_before", "n_after"
+    )
+
 
+def _resolved(data: DataFrame, maps: DataFrame, ks: list[str], g_seg: list[str]) -> DataFrame:
+    """The distinct-time table with each segment's resolved entry."""
     # Among the mapped segments, one heads a chain when its entry is known
     # without walking: it is the first, follows empty buckets, or follows a
     # segment whose exit does not depend on its entry.  Rows are map runs
@@ -336,17 +355,7 @@ def pane_buckets(
 
     # a segment that no map feeds starts from "no pane open"
     entries = entries.select(*g_seg, "entry").dropDuplicates(g_seg)
-    assign_in = data.join(entries, g_seg, "left").select(*g_seg, "t", "n", "entry")
-    buckets = _ungroup(
-        assign_in.groupBy(*g_seg).applyInPandas(
-            _segment_buckets,
-            _grouped_schema(assign_in, g_seg, _fields("b", "start", "carry", "n_before", "n_after")),
-        ),
-        g_seg,
-    )
-    return buckets.select(
-        *[F.col(ik).alias(k) for k, ik in zip(keys, ks)], "d", "b", "start", "carry", "n_before", "n_after"
-    )
+    return data.join(entries, g_seg, "left").select(*g_seg, "t", "n", "entry")
 
 
 def _pane_start_of(t: Column, start: Column, carry: Column) -> Column:
