@@ -1,5 +1,5 @@
-"""Every query with reference SQL returns the same rows as that SQL, run by
-DuckDB over the same tables at sf0.01."""
+"""Every query whose expected result SQL can state returns the same rows as
+that SQL, run by DuckDB over the same tables (sf0.01 and the odd tables)."""
 
 from __future__ import annotations
 

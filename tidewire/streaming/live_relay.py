@@ -116,18 +116,10 @@ def start_live_relay(
     )
 
     def publish_panes(panes: DataFrame, batch_id: int) -> None:
+        # heartbeats first (they keep the loop alive), then signals, and the
+        # counts last: a published count implies its signal and heartbeat
         panes = panes.persist()
         try:
-            if panes_topic:
-                publish(panes.withColumn("topic", F.lit(panes_topic)), topics_root, "relay_panes", batch_id)
-            signals = panes.filter(F.col("n") == 1).select(
-                F.lit(signal_topic).alias("topic"),
-                "subscription",
-                "pane_start",
-                F.lit(b"1").cast("binary").alias("payload"),
-                F.lit(None).cast("map<string,string>").alias("attributes"),
-            )
-            publish(signals, topics_root, "relay_signals", batch_id)
             if heartbeats:
                 now = F.current_timestamp()
                 beats = panes.select(
@@ -142,6 +134,16 @@ def start_live_relay(
                     F.lit(None).cast("map<string,string>").alias("attributes"),
                 )
                 publish(beats, topics_root, "relay_heartbeats", batch_id)
+            signals = panes.filter(F.col("n") == 1).select(
+                F.lit(signal_topic).alias("topic"),
+                "subscription",
+                "pane_start",
+                F.lit(b"1").cast("binary").alias("payload"),
+                F.lit(None).cast("map<string,string>").alias("attributes"),
+            )
+            publish(signals, topics_root, "relay_signals", batch_id)
+            if panes_topic:
+                publish(panes.withColumn("topic", F.lit(panes_topic)), topics_root, "relay_panes", batch_id)
         finally:
             panes.unpersist()
 
