@@ -54,7 +54,8 @@ def valid_utf8(payload: str = "payload") -> str:
 
 
 def ts(us: str) -> str:
-    return f"(make_timestamp({us})::TIMESTAMPTZ)"
+    """The instant ``us`` micros after the epoch, whatever the session zone."""
+    return f"(to_timestamp(0) + to_microseconds(CAST({us} AS BIGINT)))"
 
 
 def day(col: str) -> str:
@@ -282,7 +283,7 @@ ORDERING_SQL = """
 WITH k AS (SELECT * FROM topic_messages WHERE ordering_key IS NOT NULL),
 x AS (SELECT k.*, max(epoch_us(publish_ts)) OVER (PARTITION BY subscription, ordering_key ORDER BY epoch_us(arrival_ts)
                   RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mp FROM k)
-SELECT subscription, ordering_key, message_id, arrival_ts, publish_ts, make_timestamp(mp)::TIMESTAMPTZ AS max_prior_publish_ts
+SELECT subscription, ordering_key, message_id, arrival_ts, publish_ts, (to_timestamp(0) + to_microseconds(CAST(mp AS BIGINT))) AS max_prior_publish_ts
 FROM x WHERE mp > epoch_us(publish_ts)"""
 
 CONFIG_ISSUES_SQL = """
@@ -417,17 +418,17 @@ nm AS (SELECT *, '/out/part-' || lpad(((ws // 3600000000) % 24)::VARCHAR, 2, '0'
        FROM f)"""
 
 MANIFEST_SQL = f"""{_MANIFEST}
-SELECT make_timestamp(ws)::TIMESTAMPTZ AS window_start, make_timestamp(ws + 3600000000)::TIMESTAMPTZ AS window_end,
+SELECT (to_timestamp(0) + to_microseconds(CAST(ws AS BIGINT))) AS window_start, (to_timestamp(0) + to_microseconds(CAST(ws + 3600000000 AS BIGINT))) AS window_end,
        shard, 2 AS num_shards, file_name, n_lines FROM nm"""
 
 COLLISIONS_SQL = f"""{_MANIFEST}
-SELECT file_name, count(*) AS windows, make_timestamp(min(ws))::TIMESTAMPTZ AS first_window_start,
-       make_timestamp(max(ws))::TIMESTAMPTZ AS last_window_start, sum(n_lines) AS lines
+SELECT file_name, count(*) AS windows, (to_timestamp(0) + to_microseconds(CAST(min(ws) AS BIGINT))) AS first_window_start,
+       (to_timestamp(0) + to_microseconds(CAST(max(ws) AS BIGINT))) AS last_window_start, sum(n_lines) AS lines
 FROM nm GROUP BY file_name HAVING count(*) >= 2"""
 
 LATENESS_SQL = """
 WITH l AS (SELECT *, (epoch_us(emitted_ts) // 3600000000) * 3600000000 AS ws FROM text_lines)
-SELECT source, make_timestamp(ws)::TIMESTAMPTZ AS window_start, count(*) AS lines,
+SELECT source, (to_timestamp(0) + to_microseconds(CAST(ws AS BIGINT))) AS window_start, count(*) AS lines,
        count(*) FILTER (WHERE epoch_us(received_ts) > ws + 3600000000 + 600000000) AS late_lines,
        max((epoch_us(received_ts) - epoch_us(emitted_ts)) / 1e6) AS max_delay_seconds
 FROM l GROUP BY source, ws"""
@@ -445,7 +446,7 @@ WINDOWED_TEXT_SQL = f"""
 WITH l AS (SELECT *, (epoch_us(emitted_ts) // 3600000000) * 3600000000 AS ws, CAST(line_id % 2 AS INTEGER) AS shard
            FROM text_lines WHERE text IS NOT NULL),
 s AS (SELECT ws, shard, unnest(regexp_split_to_array(text || chr(10), '\\r\\n|\\r|\\n')[:-2]) AS line FROM l)
-SELECT make_timestamp(ws)::TIMESTAMPTZ AS window_start, make_timestamp(ws + 3600000000)::TIMESTAMPTZ AS window_end,
+SELECT (to_timestamp(0) + to_microseconds(CAST(ws AS BIGINT))) AS window_start, (to_timestamp(0) + to_microseconds(CAST(ws + 3600000000 AS BIGINT))) AS window_end,
        2 AS num_shards, shard, '-' || {_stamp("ws")} || '-' || {_stamp("ws + 3600000000")} || '-' || shard::VARCHAR || '-of-2' AS file_name,
        line AS text
 FROM s"""
@@ -454,8 +455,8 @@ ARCHIVE_SQL = f"""
 WITH r AS (SELECT *, coalesce(payload, ''::BLOB) AS pl FROM topic_messages WHERE NOT {heartbeat()}),
 f AS (SELECT subscription, message_id, arg_min(publish_ts, (arrival_ts, pl)) AS publish_ts, arg_min(pl, (arrival_ts, pl)) AS pl
       FROM r GROUP BY ALL)
-SELECT subscription, make_timestamp((epoch_us(publish_ts) // 3600000000) * 3600000000)::TIMESTAMPTZ AS window_start,
-       make_timestamp((epoch_us(publish_ts) // 3600000000) * 3600000000 + 3600000000)::TIMESTAMPTZ AS window_end,
+SELECT subscription, {ts("(epoch_us(publish_ts) // 3600000000) * 3600000000")} AS window_start,
+       {ts("(epoch_us(publish_ts) // 3600000000) * 3600000000 + 3600000000")} AS window_end,
        message_id, {decoded("pl")} AS text FROM f"""
 
 ORACLE_SQL: dict[str, str] = {

@@ -12,8 +12,8 @@ from tidewire.operators import delivery, forecast, pane_reports, registry, sampl
 from tidewire.operators.panes import DEFAULT_PANE_SECONDS, pane_counts, seconds_to_micros
 from tidewire.plans.common import fleet_messages, messages, subscriptions, topics
 
-# Panes starting before this instant train the idle forecast; later panes are
-# scored.
+# Panes starting before this instant train the idle forecast; later panes (the
+# last two days of the recorded week) are scored.
 IDLE_FORECAST_CUTOFF = dt.datetime(2026, 11, 7, tzinfo=dt.timezone.utc)
 
 
@@ -158,10 +158,10 @@ def relay_output_summary(spark: SparkSession, base_dir: str, pane_seconds: int =
     return pane_reports.relay_output_summary(msgs, counts)
 
 
-def idle_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Idle probability of every pane from the cutoff on, learned from the
-    panes before it."""
-    return forecast.idle_forecast(_fleet_counts(spark, base_dir), IDLE_FORECAST_CUTOFF)
+def idle_forecast(spark: SparkSession, base_dir: str, cutoff: dt.datetime = IDLE_FORECAST_CUTOFF) -> DataFrame:
+    """Idle probability of every pane from ``cutoff`` on, learned from the
+    panes before it (by default the last two days are held out)."""
+    return forecast.idle_forecast(_fleet_counts(spark, base_dir), cutoff)
 
 
 def traffic_forecast(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
