@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.functions.payload import HEARTBEAT_TEXT, decode_payload, encode_text, is_heartbeat
+from tidewire.functions.payload import HEARTBEAT_TEXT, decode_payload, encode_text, is_heartbeat, is_heartbeat_text
 from tidewire.operators.panes import pane_counts
 
 # Output topics of the single relay job: records, idle signals, heartbeats.
@@ -34,7 +34,7 @@ def extract_payload(messages: DataFrame) -> DataFrame:
 
 def drop_heartbeats(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """Rows whose text is not a heartbeat (whole-string ``dummy.*`` match)."""
-    return texts.filter(~F.coalesce(F.col(text_col).rlike(r"\Adummy.*\z"), F.lit(False)))
+    return texts.filter(~is_heartbeat_text(text_col))
 
 
 def wrap_records(texts: DataFrame, text_col: str = "text") -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tidewire.functions.payload import is_heartbeat, payload_length, utf8_status
 from tidewire.functions.timecols import (
     MICROS_PER_HOUR,
-    MICROS_PER_MINUTE,
     MICROS_PER_SECOND,
     day_of,
     floor_micros,
@@ -211,7 +210,3 @@ def approx_distinct_messages(messages: DataFrame, rsd: float = 0.01) -> DataFram
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("message_id", rsd).cast("double").alias("est_messages"),
     )
-
-
-def minute_start(col: str) -> F.Column:
-    return micros_to_ts(floor_micros(micros(col), MICROS_PER_MINUTE))
