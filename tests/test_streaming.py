@@ -84,3 +84,24 @@ def test_rerunning_an_increment_changes_nothing(spark, data_dir, scratch):
     before = Rows(table.read().collect())
     assert not table.merge(src, 0)
     assert Rows(table.read().collect()) == before
+
+
+def test_recorded_relay_stream_equals_batch_relay(spark, data_dir, scratch):
+    from tidewire.operators.relay import relay_outputs
+    from tidewire.streaming.recorded_relay import RecordedRelay, start_recorded_relay
+
+    src, folder = _split_log(spark, data_dir, scratch)
+    flat = os.path.join(scratch, "flat")
+    os.makedirs(flat)
+    for i in range(3):
+        for f in os.listdir(os.path.join(folder, f"part{i}")):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(folder, f"part{i}", f), os.path.join(flat, f"p{i}-{f}"))
+                os.utime(os.path.join(flat, f"p{i}-{f}"), (1_000_000 + i, 1_000_000 + i))
+    relay = RecordedRelay(spark, os.path.join(scratch, "out"), os.path.join(scratch, "panes"), 5)
+    ckpt = os.path.join(scratch, "ck")
+    start_recorded_relay(spark, flat, relay, ckpt, max_files_per_trigger=1).awaitTermination()
+    start_recorded_relay(spark, flat, relay, ckpt, max_files_per_trigger=1).awaitTermination()
+    relay.flush()
+    want = relay_outputs(src, seconds_to_micros(5))
+    assert Rows(relay.read_back().collect()) == Rows(want.collect())

@@ -18,6 +18,7 @@ from tidewire.sources.tables import read_named, table_path
 from tidewire.sources.topics import publish, read_published
 from tidewire.streaming.forward import start_forward_records
 from tidewire.streaming.incremental import PaneTable
+from tidewire.streaming.recorded_relay import RecordedRelay, start_recorded_relay
 
 MESSAGE_COLUMNS = ["subscription", "topic", "message_id", "publish_ts", "arrival_ts", "payload", "attributes"]
 
@@ -105,8 +106,19 @@ def forward_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def relay_job(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAULT_PANE_SECONDS) -> DataFrame:
-    """The whole relay over the recorded log: records, idle signals and
-    heartbeats, published to their three topic folders and read back."""
+    """The whole relay replayed as a stream over the recorded log: records,
+    idle signals and heartbeats, published to their three topic folders from
+    checkpointed micro-batches, and read back."""
+    root = scratch_dir(spark, "relay")
+    job = RecordedRelay(spark, root + "/topics", root + "/panes", pane_seconds)
+    start_recorded_relay(spark, table_path(base_dir, "topic_messages"), job, root + "/checkpoint").awaitTermination()
+    job.flush()
+    return job.read_back()
+
+
+def relay_batch(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAULT_PANE_SECONDS) -> DataFrame:
+    """The whole relay over the recorded log in one batch job, published to
+    the three topic folders and read back."""
     outs = relay.relay_outputs(messages(spark, base_dir), seconds_to_micros(pane_seconds))
     root = scratch_dir(spark, "relay")
     publish(outs.withColumn("topic", F.col("out_topic")), root, "relay", 0)
