@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewire.functions.timecols import MICROS_PER_SECOND, micros, micros_to_ts
-from tidewire.session import checkpoint_dir
+from tidewire.session import checkpoint_dir, ship_package
 
 # Default pane length in seconds.
 DEFAULT_PANE_SECONDS = 5
@@ -274,6 +274,7 @@ def pane_buckets(
     ks = _internal_keys(keys)
     spark = df.sparkSession
     checkpoint_dir(spark)
+    ship_package(spark)
     times = _times_of(df, keys, ts_col, pane_us, weight_col)
     segs = _segments(times, ks, segment_times, segment_buckets)
     g_seg = [*ks, "d", "seg"]

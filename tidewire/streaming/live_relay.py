@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewire.functions.payload import HEARTBEAT_TEXT
 from tidewire.operators.relay import HEARTBEAT_TOPIC, RECORD_TOPIC, SIGNAL_TOPIC, forward_records
+from tidewire.session import ship_package
 from tidewire.sources.topics import publish, read_topic_messages
 
 _PANES = "subscription string, pane_start timestamp, n long"
@@ -80,6 +81,7 @@ def _pane_step(pane_ms: int):
 
 def live_pane_counts(messages: DataFrame, pane_seconds: float) -> DataFrame:
     """Streaming pane counts per subscription under processing time."""
+    ship_package(messages.sparkSession)
     partial = messages.select("subscription").mapInPandas(_partial_counts, "subscription string, k long")
     return partial.groupBy("subscription").applyInPandasWithState(
         _pane_step(int(pane_seconds * 1000)), _PANES, _STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
