@@ -105,3 +105,25 @@ def test_recorded_relay_stream_equals_batch_relay(spark, data_dir, scratch):
     relay.flush()
     want = relay_outputs(src, seconds_to_micros(5))
     assert Rows(relay.read_back().collect()) == Rows(want.collect())
+
+
+def test_window_counts_stream_equals_batch_with_late_rows(spark, data_dir, scratch):
+    from tidewire.operators.traffic import traffic_per_window
+    from tidewire.streaming.window_counts import WindowCountsTable, start_window_counts
+
+    src = read_messages(spark, os.path.join(data_dir, "sf0.001", "topic_messages.parquet"))
+    # files cut by arrival time: late rows land in later batches than their windows
+    _, folder = _split_log(spark, data_dir, scratch)
+    flat = os.path.join(scratch, "flat")
+    os.makedirs(flat)
+    for i in range(3):
+        for f in os.listdir(os.path.join(folder, f"part{i}")):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(folder, f"part{i}", f), os.path.join(flat, f"p{i}-{f}"))
+                os.utime(os.path.join(flat, f"p{i}-{f}"), (1_000_000 + i, 1_000_000 + i))
+    table = WindowCountsTable(spark, os.path.join(scratch, "counts"), 60)
+    ckpt = os.path.join(scratch, "ck")
+    start_window_counts(spark, flat, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert len(table.merged_ids()) == 3
+    assert not table.merge(src.limit(5), 0)
+    assert Rows(table.read().collect()) == Rows(traffic_per_window(src, 60).collect())
