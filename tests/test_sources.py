@@ -45,7 +45,9 @@ def test_window_files_are_never_overwritten(spark, scratch):
     lines = with_windows(_lines(spark), "emitted_ts", 3600)
     out = os.path.join(scratch, "files")
     manifest = write_windowed_text(lines, out, num_shards=2, shard_col="line_id")
-    names = sorted(os.path.basename(r.path) for r in manifest.collect())
+    rows = manifest.collect()
+    assert sum(r.n_lines for r in rows) == 3
+    names = sorted(os.path.basename(r.path) for r in rows)
     assert names == [
         "-20240101T100000-20240101T110000-0-of-2",
         "-20240101T100000-20240101T110000-1-of-2",

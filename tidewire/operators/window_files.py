@@ -138,7 +138,8 @@ def write_windowed_text(
     keep_existing: bool = False,
 ) -> DataFrame:
     """Write ``rows`` as text files, one file per (window, shard), and return
-    the manifest (group columns, window bounds, shard, num_shards, file path).
+    the manifest (group columns, window bounds, shard, num_shards, file path
+    and the rows written to the file).
 
     With ``keep_existing`` a file that already exists is kept and listed
     instead of refused; a retried write of the same rows uses it.
@@ -168,7 +169,14 @@ def write_windowed_text(
     )
     keys = [*group_cols, "_ws", "_we", "_shard"]
     staging = os.path.join(out_dir, f"_staging-{uuid.uuid4().hex[:12]}")
+    staged = staged.persist()
     staged.repartition(*keys).write.partitionBy(*keys).text(staging)
+    # rows per file: one small row per (window, shard), like the file list
+    counts = {
+        tuple(str(v) for v in r[:-1]): r[-1]
+        for r in staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).collect()
+    }
+    staged.unpersist()
 
     fs, jvm = _jvm_fs(spark, staging)
     files = fs.globStatus(jvm.org.apache.hadoop.fs.Path(staging + "/" + "/".join(["*"] * len(keys)) + "/part-*"))
@@ -197,16 +205,21 @@ def write_windowed_text(
     def move(item):
         src, dst, sub, parts = item
         if str(dst) in taken:
-            return (*sub, int(parts["_ws"]), int(parts["_we"]), int(parts["_shard"]), n, str(dst))
+            return (*sub, int(parts["_ws"]), int(parts["_we"]), int(parts["_shard"]), n, str(dst), lines_of(parts))
         if not fs.rename(src, dst):
             raise OSError(f"could not move {src} to {dst}")
-        return (*sub, int(parts["_ws"]), int(parts["_we"]), int(parts["_shard"]), n, str(dst))
+        return (*sub, int(parts["_ws"]), int(parts["_we"]), int(parts["_shard"]), n, str(dst), lines_of(parts))
+
+    def lines_of(parts) -> int:
+        return int(counts.get(tuple(parts["~" + k] for k in keys), 0))
 
     # renames are metadata operations; a few threads hide their latency
     with ThreadPoolExecutor(max_workers=16) as pool:
         manifest = list(pool.map(move, moves))
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-    schema = ", ".join([f"`{g}` string" for g in group_cols] + ["ws long", "we long", "shard int", "num_shards int", "path string"])
+    schema = ", ".join(
+        [f"`{g}` string" for g in group_cols] + ["ws long", "we long", "shard int", "num_shards int", "path string", "n_lines long"]
+    )
     return spark.createDataFrame(manifest, schema).select(
         *group_cols,
         micros_to_ts("ws").alias("window_start"),
@@ -214,6 +227,7 @@ def write_windowed_text(
         "shard",
         "num_shards",
         "path",
+        "n_lines",
     )
 
 

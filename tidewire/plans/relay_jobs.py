@@ -128,8 +128,14 @@ def relay_batch(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAULT_
 
 
 def relay_fleet(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every subscription's relay under its registry settings."""
-    return fleet_outputs(fleet_messages(spark, base_dir), subscriptions(spark, base_dir))
+    """Every subscription's relay under its registry settings, published to
+    each configured topic folder and read back."""
+    outs = fleet_outputs(fleet_messages(spark, base_dir), subscriptions(spark, base_dir))
+    root = scratch_dir(spark, "relay_fleet")
+    publish(outs.withColumn("topic", F.col("out_topic")), root, "relay_fleet", 0)
+    return read_published(spark, root, "relay_fleet").select(
+        "subscription", "kind", "out_topic", "pane_start", "message_id", "payload"
+    )
 
 
 def forward_records_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
