@@ -127,3 +127,33 @@ def test_window_counts_stream_equals_batch_with_late_rows(spark, data_dir, scrat
     assert len(table.merged_ids()) == 3
     assert not table.merge(src.limit(5), 0)
     assert Rows(table.read().collect()) == Rows(traffic_per_window(src, 60).collect())
+
+
+def test_deduplicating_forwarder_forwards_each_message_once(spark, data_dir, scratch):
+    from tidewire.operators.delivery import forward_records_deduplicated
+    from tidewire.streaming.dedup import DeduplicatingForwarder
+    from tidewire.streaming.forward import message_stream
+
+    src, folder = _split_log(spark, data_dir, scratch)
+    flat = os.path.join(scratch, "flat")
+    os.makedirs(flat)
+    for i in range(3):
+        for f in os.listdir(os.path.join(folder, f"part{i}")):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(folder, f"part{i}", f), os.path.join(flat, f"p{i}-{f}"))
+                os.utime(os.path.join(flat, f"p{i}-{f}"), (1_000_000 + i, 1_000_000 + i))
+    sink = DeduplicatingForwarder(spark, os.path.join(scratch, "topics"), os.path.join(scratch, "state"))
+    for _ in range(2):  # the second run restarts from the checkpoint
+        (
+            message_stream(spark, flat, 1)
+            .writeStream.foreachBatch(sink)
+            .option("checkpointLocation", os.path.join(scratch, "ck"))
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
+    want = forward_records_deduplicated(src)
+    assert Rows(sink.read().collect()) == Rows(want.collect())
+    sent = read_published(spark, os.path.join(scratch, "topics"), "forward_once")
+    assert sent.count() == want.count()
+    assert sent.select("subscription", "message_id").distinct().count() == want.count()
