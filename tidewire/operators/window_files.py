@@ -243,7 +243,7 @@ def read_windowed_text(spark: SparkSession, out_dir: str, manifest: DataFrame, g
     if not paths:
         return manifest.select(
             *group_cols, "window_start", "window_end", "num_shards", "shard", F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("string").alias("text")
-        ).limit(0)
+        ).filter(F.lit(False))
     text = spark.read.text(paths).select(file_path().alias("_fp"), F.col("value").alias("text"))
     return (
         text.join(F.broadcast(manifest.withColumn("_fp", F.col("path"))), "_fp")

@@ -63,7 +63,7 @@ def archive_records_hourly(spark: SparkSession, base_dir: str, num_shards: int =
     schema = "message_id string, text string"
     back = spark.read.schema(schema).json(paths).withColumn("_fp", window_files.file_path()) if paths else None
     if back is None:
-        return manifest.select("subscription", "window_start", "window_end", F.lit(None).cast("string").alias("message_id"), F.lit(None).cast("string").alias("text")).limit(0)
+        return manifest.select("subscription", "window_start", "window_end", F.lit(None).cast("string").alias("message_id"), F.lit(None).cast("string").alias("text")).filter(F.lit(False))
     return back.join(F.broadcast(manifest.withColumnRenamed("path", "_fp")), "_fp").select(
         "subscription", "window_start", "window_end", "message_id", "text"
     )

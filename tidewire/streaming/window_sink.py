@@ -110,7 +110,7 @@ class WindowedTextSink:
         ).persist()
         try:
             seen = rows.agg(F.max("_t")).first()[0]
-            late = rows.filter(F.col("_ws").isin(list(written))) if written else rows.limit(0)
+            late = rows.filter(F.col("_ws").isin(list(written))) if written else rows.filter(F.lit(False))
             if written:
                 self._write(late, self._path("late", f"batch={batch_id}"))
             on_time = rows.filter(~F.col("_ws").isin(list(written))) if written else rows
