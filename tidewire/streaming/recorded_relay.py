@@ -94,11 +94,8 @@ class RecordedRelay:
 
     def read_back(self) -> DataFrame:
         """Every row the relay published: records, signals and heartbeats."""
-        parts = [read_published(self.spark, self.out_root, p) for p in ("relay_records", "relay_panes", "relay_flush")]
-        out = parts[0].select(*COLUMNS)
-        for p in parts[1:]:
-            out = out.unionByName(p.select(*COLUMNS))
-        return out
+        producers = ["relay_records", "relay_panes", "relay_flush"]
+        return read_published(self.spark, self.out_root).filter(F.col("producer").isin(producers)).select(*COLUMNS)
 
 
 def start_recorded_relay(
