@@ -20,12 +20,9 @@ from tidewire.plans.common import fleet_messages, messages
 from tidewire.plans.oracle import heartbeat
 from tidewire.operators.messages import real_messages
 
-SCALE = "sf0.01"
-
-
-@pytest.fixture(scope="module")
-def base(data_dir):
-    return os.path.join(data_dir, SCALE)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def base(request, data_dir):
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
