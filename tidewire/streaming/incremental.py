@@ -1,11 +1,12 @@
 """A pane-count table kept current as the message log grows.
 
 The table lives in a folder as one delta per processed increment
-(``delta=<id>``).  A delta holds the panes that the increment opened plus the
-pane that was open before it, with its full count; reading the table keeps,
-for every (subscription, pane_start), the row of the latest delta.  Each
-increment only reads its own rows and the open pane of each subscription,
-so the work per increment does not grow with the table.
+(``delta=<id>``).  A delta holds the panes that the increment opened plus every
+subscription's pane that was open before it, with its full count; reading the
+table keeps, for every (subscription, pane_start), the row of the latest
+delta.  Each increment only reads its own rows and the latest delta (one open
+pane per subscription), so the work per increment does not grow with the
+table.
 
 Increments must hold rows arriving later than those already merged.  An
 increment id that was already merged is skipped, so re-running it changes
@@ -70,9 +71,17 @@ class PaneTable:
     def merge(self, increment: DataFrame, increment_id: int) -> bool:
         """Merge the message rows of ``increment``; False when that increment
         was merged before."""
-        if increment_id in self.merged_ids():
+        done = self.merged_ids()
+        if increment_id in done:
             return False
-        current = self.read()
+        # every delta holds each subscription's open pane, so the latest delta
+        # alone gives the open panes: the work does not grow with history
+        earlier = [i for i in done if i < increment_id]
+        current = (
+            self.spark.read.schema(PANE_COUNTS).parquet(os.path.join(self.root, f"delta={earlier[-1]}"))
+            if earlier
+            else self.spark.createDataFrame([], PANE_COUNTS)
+        )
         w = Window.partitionBy("subscription")
         open_panes = (
             current.withColumn("_last", F.max("pane_start").over(w))
