@@ -1,7 +1,8 @@
 """Streaming text files per event-time window and shard.
 
 A window spans many micro-batches and its file names carry no batch number,
-so a window is written exactly once: rows are staged per batch, and a window
+so a window is written exactly once: rows are staged per window and batch
+(so a batch reads back only the windows it writes), and a window
 is written when the greatest event time seen, less the allowed delay, passes
 its end.  Rows of a window that was already written go to ``late/`` under the
 same names, so none is lost and no window file is overwritten.
@@ -80,11 +81,24 @@ class WindowedTextSink:
         marks = [r.v for r in rows if r.kind == "watermark"]
         return written, (marks[0] if marks else None)
 
-    def _staged(self, upto: int) -> DataFrame | None:
-        ids = [b for b in self._batches("_staging") if b <= upto]
-        if not ids:
-            return None
-        return self.spark.read.parquet(*[self._path("_staging", f"batch={b}") for b in ids])
+    def _staged_windows(self) -> list[int]:
+        """Windows with staged rows, from the staging folder names."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self._path("_staging"))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(root)]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("_ws="))
+
+    def _staged(self, windows: list[int], upto: int) -> DataFrame:
+        """Staged rows of ``windows`` from batches up to ``upto``; the
+        staging folder is partitioned by window, so only those are read."""
+        return (
+            self.spark.read.parquet(self._path("_staging"))
+            .filter(F.col("_ws").isin(windows) & (F.col("batch") <= F.lit(upto)))
+            .drop("batch")
+        )
 
     def _write(self, rows: DataFrame, target: str) -> None:
         write_windowed_text(
@@ -114,7 +128,14 @@ class WindowedTextSink:
             if written:
                 self._write(late, self._path("late", f"batch={batch_id}"))
             on_time = rows.filter(~F.col("_ws").isin(list(written))) if written else rows
-            on_time.drop("_t").write.mode("overwrite").parquet(self._path("_staging", f"batch={batch_id}"))
+            (
+                on_time.drop("_t")
+                .withColumn("batch", F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("_ws", "batch")
+                .parquet(self._path("_staging"))
+            )
             if seen is not None:
                 mark = max(mark, seen - self.delay_us) if mark is not None else seen - self.delay_us
             self._finalize(batch_id, written, mark, flush=False)
@@ -122,14 +143,11 @@ class WindowedTextSink:
             rows.unpersist()
 
     def _finalize(self, batch_id: int, written: set[int], mark: int | None, flush: bool) -> None:
-        staged = self._staged(batch_id)
-        ready: list[int] = []
-        if staged is not None:
-            w = self.window_seconds * MICROS_PER_SECOND
-            windows = [r._ws for r in staged.select("_ws").distinct().collect()]
-            ready = [ws for ws in windows if ws not in written and (flush or (mark is not None and ws + w <= mark))]
-            if ready:
-                self._write(staged.filter(F.col("_ws").isin(ready)), self.out_dir)
+        w = self.window_seconds * MICROS_PER_SECOND
+        windows = self._staged_windows()
+        ready = [ws for ws in windows if ws not in written and (flush or (mark is not None and ws + w <= mark))]
+        if ready:
+            self._write(self._staged(ready, batch_id), self.out_dir)
         state = [(ws, "written", None) for ws in sorted(written | set(ready))]
         state.append((None, "watermark", mark))
         self.spark.createDataFrame(state, _STATE).coalesce(1).write.mode("overwrite").parquet(
