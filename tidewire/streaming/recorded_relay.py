@@ -87,9 +87,10 @@ class RecordedRelay:
         merged = self.table.merged_ids()
         if not merged:
             return
-        table = self.table.read()
+        # the latest delta holds every subscription's open pane
+        latest = self.spark.read.schema(PANE_COUNTS).parquet(os.path.join(self.table.root, f"delta={merged[-1]}"))
         last = F.max("pane_start").over(Window.partitionBy("subscription"))
-        still_open = table.withColumn("_last", last).filter(F.col("pane_start") == F.col("_last"))
+        still_open = latest.withColumn("_last", last).filter(F.col("pane_start") == F.col("_last"))
         publish(_pane_outputs(still_open), self.out_root, "relay_flush", merged[-1])
 
     def read_back(self) -> DataFrame:
