@@ -43,3 +43,24 @@ def test_stream_writes_every_line_once(spark, data_dir, scratch):
     assert Counter(r.text for r in back) == want
     names = {r.file_name for r in back}
     assert all(re.fullmatch(r"-\d{8}T\d{6}-\d{8}T\d{6}-[01]-of-2", n) for n in names)
+
+
+def test_stream_archives_records_per_subscription(spark, data_dir, scratch):
+    from tidewire.operators.delivery import forward_records_deduplicated
+    from tidewire.sources.tables import read_messages
+
+    msgs = read_messages(spark, os.path.join(data_dir, "sf0.001", "topic_messages.parquet"))
+    records = forward_records_deduplicated(msgs).select(
+        "subscription", "message_id", "publish_ts", F.to_json(F.struct("message_id", F.col("payload").cast("string").alias("text"))).alias("line")
+    )
+    folder = os.path.join(scratch, "in")
+    records.coalesce(1).write.parquet(folder)
+    stream = spark.readStream.schema(records.schema).parquet(folder)
+    sink = WindowedTextSink(
+        spark, os.path.join(scratch, "out"), "publish_ts", 3600, 4, 600, text_col="line", group_cols=("subscription",)
+    )
+    start_windowed_text(spark, stream, sink, os.path.join(scratch, "ck")).awaitTermination()
+    sink.flush()
+    back = sink.read_back().collect()
+    assert len(back) == records.count()
+    assert all(re.fullmatch(r"-\d{8}T\d{6}-\d{8}T\d{6}-[0-3]-of-4", r.file_name) for r in back)

@@ -48,7 +48,10 @@ def archive_records_hourly(spark: SparkSession, base_dir: str, num_shards: int =
     """Archive each forwarded message once (its earliest delivery) into
     hourly files by publish time, per subscription and shard.  Each line is a
     JSON record of message_id and text, so multi-line texts survive the
-    round trip.  Returns the archived records as read back."""
+    round trip.  Returns the archived records as read back.  Run from a
+    stream, ``streaming.window_sink.WindowedTextSink`` with
+    ``group_cols=("subscription",)`` writes the same files and sends records
+    of windows already written to its late folder."""
     out = out_dir or scratch_dir(spark, "archive")
     records = delivery.forward_records_deduplicated(messages(spark, base_dir)).select(
         "subscription", "message_id", "publish_ts", decode_payload("payload").alias("text")
