@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm import chat, mixing, packing, quality, repeats, simhash
+from tidewire.llm import chat, html_text, languages, mixing, packing, quality, repeats, simhash, token_counts, topk
 from tidewire.llm.words import GAP
 from tidewire.session import ship_package
 
@@ -51,3 +51,33 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     said = F.transform(F.arrays_zip("roles", "texts"), lambda x: F.concat(x["roles"], F.lit("\n"), x["texts"], F.lit("\n")))
     back = chat.read_back(formatted.withColumn("conv_id", F.struct("conv_id", F.char_length("text").cast("long").alias("chars"))))
     return back.select("conv_id.conv_id", F.size("texts").cast("long").alias("n_turns"), F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"), F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), F.col("conv_id.chars").alias("formatted_chars"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, from its text, declared language and source."""
+    return languages.identify_languages(_table(spark, base_dir, "documents"))
+
+
+def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every web page, from its text, markup and address."""
+    pages = languages.page_evidence(_table(spark, base_dir, "pages"))
+    return languages.identify_languages(pages, "page_id", "text", "declared", "host", "suffix").withColumnRenamed("doc_id", "page_id")
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every document under a unigram model."""
+    return token_counts.count_tokens(_table(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the largest inner
+    products, components taken as whole 256ths."""
+    whole = lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), x).otherwise(F.floor(256 * x).cast("double"))
+    rows = _table(spark, base_dir, "embeddings").select("vec_id", F.transform(F.col("embedding").cast("array<double>"), whole).alias("embedding"))
+    return topk.top_products(rows, F.col("vec_id") % 50 == 0).withColumn("score", F.col("score").cast("long"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_text.extract_text(_table(spark, base_dir, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
