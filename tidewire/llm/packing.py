@@ -20,6 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -33,43 +34,63 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class WordIds(dict):
     """Token ids of single words, as little-endian 32-bit bytes.
 
-    For tokenizers that lower-case, never join words over white space and
-    split them by the pattern in their own file.  A word of ordinary letters
-    and signs is split here and its parts go to the tokenizer's model; any
-    other word goes through the whole tokenizer.  The least recent words are
-    forgotten all at once when there are too many.
+    For tokenizers that lower-case, never join words over white space and mark
+    the end of a word in the vocabulary.  New words of ordinary letters and
+    signs are split here by the tokenizer's own pattern and merged in one call
+    over the same vocabulary; any other word goes through the whole tokenizer.
+    All words are forgotten when there are too many.
     """
 
-    MOST = 400_000
-    _plain = regex.compile("[!-~¡-įı-ɏ]+")
+    MOST = 600_000
+    _plain = regex.compile("[!-;=-~¡-įı-ɏ]+").fullmatch  # no "<", which begins special tokens
+    _END = "\0"
 
     def __init__(self, spec: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(spec)
-        steps = json.loads(spec)["pre_tokenizer"]["pretokenizers"]
-        self.split = regex.compile(steps[0]["pattern"]["Regex"]).findall
-        self.model, self.parts = self.tokenizer.model, {}
-        self.special = [t["content"] for t in json.loads(spec)["added_tokens"]]
-        self.spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        if self._plain.fullmatch(text) and not any(s in text for s in self.special):
-            found = b"".join([self.parts.get(p) or self._part(p) for p in self.split(text.lower())])
-        else:
-            found = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= self.MOST:
+        self.tokenizer, form = Tokenizer.from_str(spec), json.loads(spec)
+        self.split = regex.compile(form["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        # The vocabulary spells each byte as one character: itself if it can be printed.
+        spelling = sorted(pre_tokenizers.ByteLevel.alphabet())
+        odd = [b for b in range(256) if chr(b) not in spelling]
+        byte = {c: ord(c) for c in spelling if ord(c) < 256} | dict(zip([c for c in spelling if ord(c) > 255], odd))
+        suffix, special = form["model"]["end_of_word_suffix"], {t["id"] for t in form["added_tokens"]}
+        ranks = {}
+        for token, i in form["model"]["vocab"].items():
+            if i not in special:
+                stem = token.removesuffix(suffix)
+                ranks[bytes(byte[c] for c in stem) + (b"" if stem == token else b"\0")] = i
+        self.ends = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends[[i for t, i in ranks.items() if len(t) > 1 and t[-1] == 0]] = True
+        self.merge = tiktoken.Encoding("words", pat_str="[^\\x00]+\\x00", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def learn(self, words: set[bytes]) -> None:
+        """Make sure that all of these words are known."""
+        if len(self) + len(words) > self.MOST:
             self.clear()
-        self[word] = found
-        return found
-
-    def _part(self, part: str) -> bytes:
-        spelled = part if part.isascii() else self.spelled(part)[0][0]
-        found = np.array([t.id for t in self.model.tokenize(spelled)], "<u4").tobytes()
-        if len(self.parts) >= self.MOST:
-            self.parts.clear()
-        self.parts[part] = found
-        return found
+        plain, parts, until = [], [], []
+        for word in words:
+            if word in self:
+                continue
+            text = word.decode("utf-8", "replace")
+            if not (text.isascii() and text.isprintable() and "<" not in text or self._plain(text)):
+                self[word] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+                continue
+            text = text.lower()
+            if text.isalpha():
+                parts.append(text)
+            elif text[:-1].isalpha() and not text[-1].isnumeric():
+                parts += text[:-1], text[-1]
+            else:
+                parts += self.split(text)
+            plain.append(word)
+            until.append(len(parts))
+        if plain:
+            ids = np.array(self.merge(self._END.join(parts) + self._END), "<u4")
+            cuts = (4 * (np.flatnonzero(self.ends[ids])[np.array(until) - 1] + 1)).tolist()
+            found, begin = ids.tobytes(), 0
+            for word, end in zip(plain, cuts):
+                self[word] = found[begin:end]
+                begin = end
 
 
 @lru_cache(maxsize=1)
@@ -90,8 +111,10 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, id_col: str = "d
         ids = _word_ids(spec.value)
         for batch in in_pieces(batches, 1):
             doc, out, tokens = [], [], []
-            for i, text in zip(batch.column(0).to_pylist(), one_array(batch.column(1)).cast(pa.large_binary()).to_pylist()):
-                found = b"".join(map(ids.__getitem__, text.split())) + end
+            texts = [t.split() for t in one_array(batch.column(1)).cast(pa.large_binary()).to_pylist()]
+            ids.learn(set().union(*texts))
+            for i, words in zip(batch.column(0).to_pylist(), texts):
+                found = b"".join(map(ids.__getitem__, words)) + end
                 for k, at in enumerate(range(0, len(found), 4 * length)):
                     part = found[at : at + 4 * length]
                     doc.append(i)
