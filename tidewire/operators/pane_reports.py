@@ -21,13 +21,14 @@ def panes_with_makeup(messages: DataFrame) -> DataFrame:
     """One row per pane: subscription, pane_seconds, pane_start, n,
     n_heartbeats, n_distinct and whether a lone row is a heartbeat."""
     tagged = assign_panes(
-        messages.select("subscription", "pane_seconds", "_pane_us", "message_id", "arrival_ts", "payload"),
+        messages.select(
+            "subscription", "pane_seconds", "_pane_us", "message_id", "arrival_ts", is_heartbeat("payload").alias("_hb")
+        ),
         F.col("_pane_us"),
     )
-    hb = is_heartbeat("payload")
     return tagged.groupBy("subscription", "pane_seconds", "pane_start").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(hb.cast("long")).alias("n_heartbeats"),
+        F.sum(F.col("_hb").cast("long")).alias("n_heartbeats"),
         F.count_distinct("message_id").alias("n_distinct"),
     )
 
@@ -55,22 +56,15 @@ def fleet_pane_counts(messages: DataFrame) -> DataFrame:
     )
 
 
-def idle_signals_by_subscription(messages: DataFrame, subscriptions: DataFrame, topics: DataFrame) -> DataFrame:
+def idle_signals_by_subscription(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Panes holding exactly one row, with the registry's signal topic (null
-    when unset, unregistered or no longer in the topic registry) and whether
-    the lone row is a heartbeat."""
+    when unset, unregistered or marked as deleted) and whether the lone row is
+    a heartbeat."""
     panes = panes_with_makeup(messages).filter(F.col("n") == 1)
-    known = topics.select(F.col("topic_name").alias("signal_topic")).distinct().withColumn("_known", F.lit(True))
     sig = (
         subscriptions.select(F.col("sub_name").alias("subscription"), "signal_topic")
         .dropDuplicates(["subscription"])
-        .join(known, "signal_topic", "left")
-        .select(
-            "subscription",
-            F.when(F.col("_known") & (F.col("signal_topic") != F.lit(DELETED_TOPIC)), F.col("signal_topic")).alias(
-                "signal_topic"
-            ),
-        )
+        .withColumn("signal_topic", F.when(F.col("signal_topic") != F.lit(DELETED_TOPIC), F.col("signal_topic")))
     )
     return panes.join(sig, "subscription", "left").select(
         "subscription",

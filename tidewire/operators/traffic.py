@@ -107,7 +107,7 @@ def payload_size_stats(messages: DataFrame) -> DataFrame:
     return messages.groupBy("topic").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("payload").isNull().cast("long")).alias("null_payloads"),
-        F.sum((size == 0).cast("long")).alias("empty_payloads"),
+        F.count_if(size == 0).alias("empty_payloads"),
         F.min(size).alias("min_bytes"),
         F.max(size).alias("max_bytes"),
         F.avg(size).alias("mean_bytes"),

@@ -233,7 +233,8 @@ def write_windowed_text(
 
 def file_path() -> Column:
     """Path of the file a row was read from, as the file system names it."""
-    return F.url_decode(F.col("_metadata.file_path"))
+    # url_decode takes a plus sign for a blank
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 def read_windowed_text(spark: SparkSession, out_dir: str, manifest: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:

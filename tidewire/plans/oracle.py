@@ -361,7 +361,7 @@ SELECT subscription, d // 1000000 AS pane_seconds, {ts("pane_start_us")} AS pane
 FLEET_IDLE_SIGNALS_SQL = f"""
 {_FLEET_PANES}
 SELECT pc.subscription, {ts("pane_start_us")} AS pane_start,
-       (SELECT CASE WHEN s.signal_topic IN (SELECT topic_name FROM topics) AND s.signal_topic <> '_deleted-topic_'
+       (SELECT CASE WHEN s.signal_topic <> '_deleted-topic_'
                     THEN s.signal_topic END FROM subscriptions s WHERE s.sub_name = pc.subscription LIMIT 1) AS signal_topic,
        n_hb = 1 AS lone_heartbeat, '1'::BLOB AS payload
 FROM pc WHERE n = 1"""

@@ -84,10 +84,11 @@ def idle_signals(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAULT
 
 def heartbeat_loop(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAULT_PANE_SECONDS) -> DataFrame:
     """Publish one heartbeat per pane into each subscription's input topic
-    (the topic its rows came from); one pass over the recorded log."""
+    (the topic of its first row); one pass over the recorded log."""
     rows = messages(spark, base_dir).select("subscription", "topic", "arrival_ts")
-    counts = pane_counts(rows, seconds_to_micros(pane_seconds), keys=("subscription", "topic"))
-    beats = relay.heartbeat_messages(counts)
+    counts = pane_counts(rows.drop("topic"), seconds_to_micros(pane_seconds))
+    inputs = rows.groupBy("subscription").agg(F.min(F.struct("arrival_ts", "topic")).getField("topic").alias("topic"))
+    beats = relay.heartbeat_messages(counts).join(inputs, "subscription")
     root = scratch_dir(spark, "heartbeat_loop")
     publish(beats.select("topic", "subscription", "pane_start", "payload", "attributes"), root, "heartbeat_loop", 0)
     return read_published(spark, root, "heartbeat_loop").select("subscription", "pane_start", "payload")

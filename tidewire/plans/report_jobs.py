@@ -122,9 +122,7 @@ def pane_counts_by_subscription(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def idle_signals_by_subscription(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pane_reports.idle_signals_by_subscription(
-        fleet_messages(spark, base_dir), subscriptions(spark, base_dir), topics(spark, base_dir)
-    )
+    return pane_reports.idle_signals_by_subscription(fleet_messages(spark, base_dir), subscriptions(spark, base_dir))
 
 
 def _fleet_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,14 +163,13 @@ def idle_forecast(spark: SparkSession, base_dir: str, cutoff: dt.datetime = IDLE
 
 
 def traffic_forecast(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
-    """Next-day hourly real traffic per topic: for the UTC day after the last
-    full day of publish times, each hour's mean over the ``days`` days
-    before it."""
+    """Hourly real traffic per topic for the UTC day after the last publish
+    day: each hour's mean over the up to ``days`` days before it that the log
+    covers."""
     hourly = forecast.hourly_real_traffic(messages(spark, base_dir))
-    last = hourly.agg(F.max("h")).first()[0]
+    first, last = hourly.agg(F.min("h"), F.max("h")).first()
     if last is None:
         return forecast.traffic_forecast(hourly, 0, days, 0)
-    # the day after the last hour seen, or that hour's own day while it is
-    # still partial
-    target = ((last + MICROS_PER_HOUR) // MICROS_PER_DAY) * MICROS_PER_DAY
-    return forecast.traffic_forecast(hourly, target - days * MICROS_PER_DAY, days, target)
+    target = (last // MICROS_PER_DAY + 1) * MICROS_PER_DAY
+    covered = min(days, target // MICROS_PER_DAY - first // MICROS_PER_DAY)
+    return forecast.traffic_forecast(hourly, target - covered * MICROS_PER_DAY, covered, target)

@@ -14,9 +14,15 @@ from __future__ import annotations
 import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewire.schema import MESSAGES
 
+#: What jobs publish, for reading a root that holds nothing yet.
+PUBLISHED = (
+    "subscription string, kind string, out_topic string, pane_start timestamp, n long, message_id string, "
+    "arrival_ts timestamp, payload binary, attributes map<string,string>, topic string, producer string, batch long"
+)
 
 # Characters Spark escapes as %XX in partition folder names.
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(0x20)}
@@ -54,9 +60,16 @@ def publish(df: DataFrame, root: str, producer: str, batch_id: int, topic_col: s
 
 def read_published(spark: SparkSession, root: str, producer: str | None = None) -> DataFrame:
     """Everything published under ``root`` (by ``producer`` when given), with
-    the topic name as a column."""
+    the topic name as a column.  Topic names stay text, whatever they look
+    like; if nothing was published, there are no rows."""
     pattern = os.path.join(root, "topic=*", f"producer={producer}" if producer else "producer=*", "batch=*")
-    return spark.read.option("basePath", root).option("mergeSchema", "true").parquet(pattern)
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    if not found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found):
+        return spark.createDataFrame([], PUBLISHED)
+    reader = spark.read.option("basePath", root)
+    fields = reader.option("mergeSchema", "true").parquet(pattern).schema.fields
+    names = {"topic", "producer"}
+    return reader.schema(StructType([StructField(f.name, StringType()) if f.name in names else f for f in fields])).parquet(pattern)
 
 
 def read_topic_messages(spark: SparkSession, root: str, topic: str, stream: bool = False) -> DataFrame:

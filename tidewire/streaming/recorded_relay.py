@@ -94,9 +94,14 @@ class RecordedRelay:
         publish(_pane_outputs(still_open), self.out_root, "relay_flush", merged[-1])
 
     def read_back(self) -> DataFrame:
-        """Every row the relay published: records, signals and heartbeats."""
-        producers = ["relay_records", "relay_panes", "relay_flush"]
-        return read_published(self.spark, self.out_root).filter(F.col("producer").isin(producers)).select(*COLUMNS)
+        """Every row the relay published: records, signals and heartbeats.
+
+        What a flush published of open panes holds only until the next batch,
+        which publishes those panes again once they close."""
+        merged = self.table.merged_ids()
+        final = F.col("producer").isin("relay_records", "relay_panes")
+        latest = (F.col("producer") == "relay_flush") & (F.col("batch") == F.lit(merged[-1] if merged else -1))
+        return read_published(self.spark, self.out_root).filter(final | latest).select(*COLUMNS)
 
 
 def start_recorded_relay(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewire.functions.timecols import MICROS_PER_SECOND, micros
-from tidewire.operators.window_files import with_windows, write_windowed_text
+from tidewire.operators.window_files import file_path, with_windows, write_windowed_text
 
 _STATE = "ws long, kind string, v long"
 
@@ -155,13 +155,16 @@ class WindowedTextSink:
         )
 
     def flush(self) -> None:
-        """Write every window still open (end of a bounded run)."""
+        """Write every window still open (end of a bounded run).
+
+        Its state replaces that of the last batch, so if the stream goes on,
+        rows of these windows count as late."""
         done = self._batches("_state")
         if not done:
             return
         last = done[-1]
         written, mark = self._state_before(last + 1)
-        self._finalize(last + 1, written, mark, flush=True)
+        self._finalize(last, written, mark, flush=True)
 
     def read_back(self) -> DataFrame:
         """Every line in the window files and the late files, with its window,
@@ -178,7 +181,7 @@ class WindowedTextSink:
             return self.spark.createDataFrame([], "file_name string, late boolean, text string")
         listing = self.spark.createDataFrame(files, "_fp string, late boolean")
         text = self.spark.read.text([f for f, _ in files]).select(
-            F.url_decode(F.col("_metadata.file_path")).alias("_fp"), F.col("value").alias("text")
+            file_path().alias("_fp"), F.col("value").alias("text")
         )
         return text.join(F.broadcast(listing), "_fp").select(
             F.element_at(F.split("_fp", "/"), -1).alias("file_name"), "late", "text"
