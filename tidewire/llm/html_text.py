@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.llm.html_blocks import blocks
+from tidewire.llm.words import drawn
 
 NAMES, WORDS, OTHERS = 128, 16, 4
 SIZE = NAMES + WORDS + OTHERS
@@ -243,8 +244,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
     training.
     """
     if labeller is None:
-        drawn = pages.select(F.col(f"`{html_col}`").alias("html")).filter("html is not null").orderBy(F.xxhash64("html")).limit(sample)
-        labeller = fit_labeller([r.html for r in drawn.collect()])
+        some = drawn(pages.select(F.col(f"`{html_col}`").alias("html")).filter("html is not null"), sample, "html")
+        labeller = fit_labeller([r.html for r in some.limit(sample).collect()])
     shared = pages.sparkSession.sparkContext.broadcast(labeller)
     columns = [c for c in pages.columns if c != "text"]
     at = columns.index(html_col) if html_col != "text" else len(columns)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.llm.words import bytes_of, in_pieces
+from tidewire.llm.words import bytes_of, drawn, in_pieces
 from tidewire.session import checkpoint_dir
 
 _CODE = np.zeros(256, np.int32)  # 0: neither a letter nor part of one
@@ -49,27 +49,26 @@ class TextModel:
 
 
 def fit_text_model(rows: DataFrame, text_col: str, label_col: str, sample: int = 4000) -> TextModel:
-    """Fit to the ``sample`` labelled texts with the least hashes.  A label
-    needs a hundredth of them to count as a language."""
+    """Fit to ``sample`` different labelled texts.  A label needs a hundredth
+    of them to count as a language."""
     labelled = rows.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{label_col}`").alias("label")).filter("text is not null and label is not null")
 
     def count(batches):
-        sums = {}
+        """How often each label has each sequence, and at -1 its texts."""
         for batch in in_pieces(batches, 0):
             labels = np.array(batch.column(1).to_pylist(), dtype=object)
             found, doc = _sequences(*bytes_of(batch.column(0)))
             for name in set(labels):
-                n, s = sums.get(name, (0, 0))
-                sums[name] = n + int((labels == name).sum()), s + np.bincount(found[labels[doc] == name], minlength=1 << 18)
-        for name, (n, s) in sums.items():
-            yield pa.RecordBatch.from_pydict({"label": [name], "n": [n], "sums": [s.astype(np.int32)]}, schema=pa.schema([("label", pa.string()), ("n", pa.int64()), ("sums", pa.list_(pa.int32()))]))
+                own, n = np.unique(found[labels[doc] == name], return_counts=True)
+                sequence, n = np.append(own, -1), np.append(n, (labels == name).sum())
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(n)), pa.array(sequence.astype(np.int32)), pa.array(n.astype(np.int64))], names=["label", "sequence", "n"])
 
-    drawn = labelled.orderBy(F.xxhash64("text"), "label").limit(sample)
+    counted = drawn(labelled, sample, "text").mapInArrow(count, "label string, sequence int, n long")
     total: dict[str, list] = {}
-    for r in drawn.mapInArrow(count, "label string, n long, sums array<int>").toArrow().to_batches():
-        for name, n, sums in zip(r["label"].to_pylist(), r["n"].to_pylist(), r["sums"]):
-            have = total.setdefault(name, [0, 0])
-            have[0], have[1] = have[0] + n, have[1] + sums.values.to_numpy()
+    # At most as many rows as there are labels times sequences.
+    for name, rows in counted.groupBy("label", "sequence").agg(F.sum("n").alias("n")).toPandas().groupby("label"):
+        at = rows["sequence"].to_numpy()
+        total[name] = [rows["n"][at < 0].sum(), np.bincount(at[at >= 0], weights=rows["n"][at >= 0], minlength=1 << 18)]
     names = sorted(k for k, (n, _) in total.items() if n >= 0.01 * sum(x for x, _ in total.values()))
     counts = np.array([total[k][1] for k in names], float).reshape(len(names), 1 << 18) + 0.1
     return TextModel(names, np.log(counts / counts.sum(axis=1, keepdims=True)))

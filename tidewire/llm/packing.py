@@ -41,7 +41,7 @@ class WordIds(dict):
     All words are forgotten when there are too many.
     """
 
-    MOST = 600_000
+    MOST = 400_000
     _plain = regex.compile("[!-;=-~¡-įı-ɏ]+").fullmatch  # no "<", which begins special tokens
     _END = "\0"
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewire.llm.words import mix
+from tidewire.llm.words import drawn, mix
 from tidewire.session import checkpoint_dir
 
 #: The directory of rings has at most PIVOTS * RINGS rows, whatever the data.
@@ -79,8 +79,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
     if not n or not dims:
         return spark.createDataFrame([], kinds)
     n_pivots, n_rings = int(min(PIVOTS, n // ring_rows + 1)), int(min(RINGS, n // (ring_rows * PIVOTS) + 2))
-    drawn = rows.orderBy(F.xxhash64("id")).limit(n_pivots).select("v").toArrow()
-    pivots = _Pivots(_matrix(drawn["v"], dims), longest)
+    chosen = drawn(rows, n_pivots, "id").limit(n_pivots).select("v").toArrow()
+    pivots = _Pivots(_matrix(chosen["v"], dims), longest)
 
     def file(batches):
         for b in batches:

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: The words of a text, for Spark's and Java's regular expressions.
 WORD = "[^\\x20\\x09-\\x0D]+"
@@ -166,3 +168,14 @@ def keep_words(w: Words, keep: np.ndarray) -> pa.Array:
     offsets = sums[w.offsets].astype(np.int64)
     arr = pa.Array.from_buffers(pa.large_string(), n_docs, [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(w.data[stay].tobytes())])
     return arr.cast(pa.string())
+
+
+def drawn(rows: DataFrame, n: int, *by: str) -> DataFrame:
+    """About n rows, those with the least hashes of the given columns.
+
+    Only hashes are sorted, so no task ever gathers texts of many others.  Rows
+    that are equal in these columns are drawn together.
+    """
+    key = F.xxhash64(*by)
+    last = rows.select(key.alias("h")).distinct().orderBy("h").limit(n).agg(F.max("h")).first()[0]
+    return rows.filter(key <= F.lit(last)) if last is not None else rows.limit(0)
