@@ -73,6 +73,15 @@ def test_random_streams_match_brute_force(spark, seg):
     assert _counts(df, 5, **seg) == want
 
 
+@pytest.mark.parametrize("seconds", [1, 5])
+def test_dense_chains_are_composed_block_by_block(spark, seconds):
+    rng = random.Random(3)
+    times = {"steady": [i * 37_003 for i in range(3000)], "random": [rng.randrange(100 * US) for _ in range(3000)]}
+    df = _frame(spark, [(k, t) for k, ts in times.items() for t in ts])
+    want = {(k, s): n for k, ts in times.items() for s, n in brute_force(ts, seconds * US).items()}
+    assert _counts(df, seconds, segment_times=60, segment_buckets=4, fan_in=2) == want
+
+
 def test_row_tags_follow_the_laws(spark):
     rng = random.Random(11)
     rows = [("a", rng.randrange(0, 600) * US // 2) for _ in range(400)]

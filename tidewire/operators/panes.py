@@ -17,7 +17,8 @@ The assignment is therefore split so that no task ever holds a whole key:
    of entries that share an exit.
 4. Segment entries are resolved along chains of segments.  A chain breaks
    wherever a segment's exit does not depend on its entry (the usual case) or
-   a gap of empty buckets resets the walk, so chains are short and independent.
+   a gap of empty buckets resets the walk.  The maps of longer chains, which
+   dense traffic makes, are composed block by block, a few maps per task.
 5. Each segment is walked once more from its known entry, giving every bucket
    its pane start and the start carried in from the bucket before.
 
@@ -46,9 +47,13 @@ DEFAULT_PANE_SECONDS = 5
 SEGMENT_TIMES = 1 << 20
 SEGMENT_BUCKETS = 1 << 20
 
+# Maps of neighbouring segments that one task composes.
+FAN_IN = 8
+
 # Sentinel for "no pane start" inside the walks.
 _NONE = np.iinfo(np.int64).min
 
+
 def _internal_keys(keys: Sequence[str]) -> list[str]:
     return [f"_k{i}" for i in range(len(keys))]
 
@@ -158,29 +163,37 @@ def _segment_map(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     return _with_group(out, group)
 
 
-def _resolve_chain(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    """Follow a chain of segments from its head's known entry."""
-    pdf = pdf.sort_values(["seg", "lo"], kind="stable")
-    head = pdf["head_entry"].iloc[0]
-    state = _NONE if pd.isna(head) else int(head)
-    seg = pdf["seg"].to_numpy(dtype=np.int64)
-    lo = pdf["lo"].to_numpy(dtype=np.int64)
-    exit_ = pdf["exit"].to_numpy(dtype="float64", na_value=np.nan)
-    exit_int = pdf["exit"].fillna(_NONE).to_numpy(dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(seg)) + 1
-    bounds = zip(np.concatenate(([0], cuts)), np.concatenate((cuts, [len(seg)])))
-    nxt = pdf["next_seg"].to_numpy(dtype=np.int64)
-    segs, ents = [], []
-    for a, b in bounds:
-        segs.append(seg[a])
-        ents.append(state)
-        i = a + max(int(np.searchsorted(lo[a:b], state, side="right")) - 1, 0)
-        state = _NONE if np.isnan(exit_[i]) else int(exit_int[i])
-        # the exit is the entry of the segment this one feeds
-        segs.append(nxt[a])
-        ents.append(state)
-    out = pd.DataFrame({"seg": np.array(segs, dtype=np.int64), "entry": _nullable(np.array(ents, dtype=np.int64))})
-    return _with_group(out, group)
+def _members(pdf: pd.DataFrame) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """The maps of one block in order: position, run starts and exits."""
+    pdf = pdf.sort_values(["pos", "lo"], kind="stable")
+    pos, lo, exits = (pdf[c].to_numpy(dtype=np.int64) for c in ("pos", "lo", "exit"))
+    cuts = np.flatnonzero(np.diff(pos)) + 1
+    return [(int(p[0]), x, y) for p, x, y in zip(*(np.split(v, cuts) for v in (pos, lo, exits)))]
+
+
+def _follow(lo: np.ndarray, exits: np.ndarray, entry):
+    """Exits of a map for one or many entries."""
+    return exits[np.searchsorted(lo, entry, side="right") - 1]
+
+
+def _compose_block(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    """One map that leads through all segments of a block."""
+    (_, lo, exits), *others = _members(pdf)
+    for _, next_lo, next_exits in others:
+        exits = _follow(next_lo, next_exits, exits)
+    run = np.concatenate(([0], np.flatnonzero(np.diff(exits)) + 1))
+    return _with_group(pd.DataFrame({"lo": lo[run], "exit": exits[run]}), group)
+
+
+def _resolve_block(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    """Entry and exit of every map of a block whose own entry is known."""
+    state = int(pdf["entry"].iloc[0])
+    found = []
+    for pos, lo, exits in _members(pdf):
+        after = int(_follow(lo, exits, state))
+        found.append((pos, state, after))
+        state = after
+    return _with_group(pd.DataFrame(found, columns=["pos", "entry", "exit"], dtype=np.int64), group)
 
 
 def _segment_buckets(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
@@ -255,6 +268,7 @@ def pane_buckets(
     *,
     segment_times: int = SEGMENT_TIMES,
     segment_buckets: int = SEGMENT_BUCKETS,
+    fan_in: int = FAN_IN,
     weight_col: str | None = None,
 ) -> DataFrame:
     """Bucket table of the panes of ``df``.
@@ -304,7 +318,7 @@ def pane_buckets(
         # no segment hands an exit to another: every walk starts from "no pane open"
         assign_in = data.select(*g_seg, "t", "n", F.lit(None).cast("long").alias("entry"))
     else:
-        assign_in = _resolved(data, maps, ks, g_seg)
+        assign_in = _resolved(data, maps, ks, g_seg, fan_in)
     buckets = _ungroup(
         assign_in.groupBy(*g_seg).applyInPandas(
             _segment_buckets,
@@ -317,46 +331,75 @@ def pane_buckets(
     )
 
 
-def _resolved(data: DataFrame, maps: DataFrame, ks: list[str], g_seg: list[str]) -> DataFrame:
-    """The distinct-time table with each segment's resolved entry."""
-    # Among the mapped segments, one heads a chain when its entry is known
-    # without walking: it is the first, follows empty buckets, or follows a
-    # segment whose exit does not depend on its entry.  Rows are map runs
-    # ordered by (seg, lo); the first run of a segment has lo = none and sees
-    # the previous mapped segment's last run just before it.
-    w = Window.partitionBy(*ks, "d").orderBy("seg", "lo")
-    first_run = F.col("lo") == F.lit(int(_NONE))
+def _resolved(data: DataFrame, maps: DataFrame, ks: list[str], g_seg: list[str], fan_in: int) -> DataFrame:
+    """The distinct-time table with each segment's resolved entry.
+
+    Among the mapped segments, one heads a chain when its entry is known
+    without walking: it is the first, follows empty buckets, or follows a
+    segment whose exit does not depend on its entry.  Chains of more than
+    ``fan_in`` segments are resolved as a tree: blocks of ``fan_in`` maps are
+    composed into one until a chain is one block, whose entry is the head's;
+    the entries then pass down the same blocks.  Panes merge as they go on, so
+    composed maps get smaller, and no task holds more than ``fan_in`` maps.
+    """
+    none = F.lit(int(_NONE))
+    w = Window.partitionBy(*ks, "d").orderBy("seg")
     adjacent = F.coalesce(F.lag("last_b").over(w) == F.col("first_b") - 1, F.lit(False))
-    prev_multi = F.coalesce(F.lag("runs").over(w) > 1, F.lit(False))
-    is_head = first_run & ~(adjacent & prev_multi)
-    flagged = maps.select(
-        *g_seg,
-        "lo",
-        "exit",
-        "next_seg",
-        is_head.alias("is_head"),
-        F.when(is_head, F.struct(F.when(adjacent, F.lag("exit").over(w)).alias("v"))).alias("head"),
+    open_end = F.coalesce(F.lag("runs").over(w) > 1, F.lit(False))
+    segments = (
+        maps.groupBy(*g_seg)
+        .agg(*[F.max(c).alias(c) for c in ("next_seg", "first_b", "last_b", "runs", "exit")])
+        .select(
+            *g_seg,
+            "next_seg",
+            F.row_number().over(w).alias("i"),
+            (~(adjacent & open_end)).alias("is_head"),
+            F.when(adjacent & ~open_end, F.lag("exit").over(w)).alias("known"),
+        )
+        .withColumn("chain", F.max(F.when(F.col("is_head"), F.col("i"))).over(w).cast("long"))
+        .withColumn("pos", (F.col("i") - F.col("chain")).cast("long"))
+        .checkpoint()
     )
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    chained = flagged.select(
-        *g_seg,
-        "lo",
-        "exit",
-        "next_seg",
-        F.sum(F.col("is_head").cast("long")).over(running).alias("chain"),
-        F.last("head", ignorenulls=True).over(running)["v"].alias("head_entry"),
+    chain = [*ks, "d", "chain"]
+    block = F.floor(F.col("pos") / F.lit(fan_in)).cast("long")
+    level = maps.select(*g_seg, "lo", F.coalesce("exit", none).alias("exit")).join(
+        segments.select(*g_seg, "chain", "pos"), g_seg
+    ).select(*chain, "pos", "lo", "exit")
+    levels = [level]
+    longest = segments.agg(F.max("pos")).first()[0] + 1
+    while longest > fan_in:
+        grouped = level.withColumn("block", block)
+        keys = [*chain, "block"]
+        level = _ungroup(
+            grouped.groupBy(*keys).applyInPandas(_compose_block, _grouped_schema(grouped, keys, _fields("lo", "exit"))), keys
+        ).withColumnRenamed("block", "pos").checkpoint()
+        levels.append(level)
+        longest = -(-longest // fan_in)
+
+    entries = segments.filter("is_head").select(*chain, F.lit(0).cast("long").alias("block"), F.coalesce("known", none).alias("entry"))
+    for level in reversed(levels):
+        grouped = level.withColumn("block", block).join(entries, [*chain, "block"])
+        keys = [*chain, "block"]
+        resolved = _ungroup(
+            grouped.groupBy(*keys).applyInPandas(
+                _resolve_block, _grouped_schema(grouped, keys, _fields("pos", "entry", "exit"))
+            ),
+            keys,
+        )
+        entries = resolved.select(*chain, F.col("pos").alias("block"), "entry")
+
+    # a segment's exit is the entry of the segment it feeds; a segment that no
+    # map feeds starts from "no pane open"
+    ends = resolved.join(segments.select(*chain, "pos", "seg", "next_seg"), [*chain, "pos"])
+    both = F.array(
+        F.struct(F.col("seg"), F.col("entry")), F.struct(F.col("next_seg").alias("seg"), F.col("exit").alias("entry"))
     )
-    g_chain = [*ks, "d", "chain"]
-    entries = _ungroup(
-        chained.groupBy(*g_chain).applyInPandas(
-            _resolve_chain, _grouped_schema(chained, g_chain, _fields("seg", "entry"))
-        ),
-        g_chain,
+    known = (
+        ends.select(*ks, "d", F.inline(both))
+        .groupBy(*g_seg)
+        .agg(F.max(F.nullif("entry", none)).alias("entry"))
     )
-
-    # a segment that no map feeds starts from "no pane open"
-    entries = entries.select(*g_seg, "entry").dropDuplicates(g_seg)
-    return data.join(entries, g_seg, "left").select(*g_seg, "t", "n", "entry")
+    return data.join(known, g_seg, "left").select(*g_seg, "t", "n", "entry")
 
 
 def _pane_start_of(t: Column, start: Column, carry: Column) -> Column:
