@@ -7,7 +7,7 @@ Pane lengths come from a ``_pane_us`` column (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions.payload import HEARTBEAT_TEXT, is_heartbeat
@@ -169,25 +169,22 @@ def relay_output_summary(messages: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def relay_fleet(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Every subscription's relay outputs under its registry settings.
+def _usable(topic: str) -> Column:
+    return F.col(topic).isNotNull() & (F.col(topic) != F.lit(DELETED_TOPIC))
 
-    Records go to ``record_topic``, idle signals to ``signal_topic`` and, for
-    subscriptions with heartbeats on, one heartbeat per pane to the
-    subscription's own ``topic_name``.  No row is made for a target that is
-    null or deleted, or for an unregistered subscription.
-    """
-    reg = subscriptions.select(
+
+def _registry(subscriptions: DataFrame) -> DataFrame:
+    return subscriptions.select(
         F.col("sub_name").alias("subscription"), "topic_name", "heartbeat", "record_topic", "signal_topic"
     ).dropDuplicates(["subscription"])
 
-    def usable(c: str) -> F.Column:
-        return F.col(c).isNotNull() & (F.col(c) != F.lit(DELETED_TOPIC))
 
-    records = (
+def fleet_records(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Every message that is no heartbeat, for its subscription's ``record_topic``."""
+    return (
         forward_records(messages.select("subscription", "message_id", "payload"))
-        .join(reg, "subscription")
-        .filter(usable("record_topic"))
+        .join(_registry(subscriptions), "subscription")
+        .filter(_usable("record_topic"))
         .select(
             "subscription",
             F.lit("record").alias("kind"),
@@ -197,15 +194,19 @@ def relay_fleet(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
             "payload",
         )
     )
-    counts = fleet_pane_counts(messages).join(reg, "subscription")
+
+
+def fleet_pane_outputs(counts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Idle signals for ``signal_topic`` and, where heartbeats are on, one per
+    pane for the subscription's own ``topic_name``."""
     # one pass over the panes yields both the signal and the heartbeat rows
     outs = F.array(
         F.when(
-            (F.col("n") == 1) & usable("signal_topic"),
+            (F.col("n") == 1) & _usable("signal_topic"),
             F.struct(F.lit("signal").alias("kind"), F.col("signal_topic").alias("out_topic"), F.lit(b"1").cast("binary").alias("payload")),
         ),
         F.when(
-            F.col("heartbeat") & usable("topic_name"),
+            F.col("heartbeat") & _usable("topic_name"),
             F.struct(
                 F.lit("heartbeat").alias("kind"),
                 F.col("topic_name").alias("out_topic"),
@@ -213,8 +214,9 @@ def relay_fleet(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
             ),
         ),
     )
-    pane_rows = (
-        counts.select("subscription", "pane_start", F.explode(outs).alias("o"))
+    return (
+        counts.join(_registry(subscriptions), "subscription")
+        .select("subscription", "pane_start", F.explode(outs).alias("o"))
         .filter(F.col("o").isNotNull())
         .select(
             "subscription",
@@ -225,4 +227,12 @@ def relay_fleet(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
             "o.payload",
         )
     )
-    return records.unionByName(pane_rows)
+
+
+def relay_fleet(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Every subscription's relay outputs under its registry settings.  No row
+    is made for a target that is null or deleted, or for an unregistered
+    subscription."""
+    return fleet_records(messages, subscriptions).unionByName(
+        fleet_pane_outputs(fleet_pane_counts(messages), subscriptions)
+    )

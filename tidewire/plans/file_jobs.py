@@ -12,6 +12,8 @@ from tidewire.functions.payload import decode_payload
 from tidewire.operators import delivery, window_files
 from tidewire.plans.common import messages, text_lines
 from tidewire.session import scratch_dir
+from tidewire.sources.tables import table_path
+from tidewire.streaming.late_lines import read_late_lines, start_late_lines
 
 
 def window_file_manifest(spark: SparkSession, base_dir: str, prefix: str = "/out/part") -> DataFrame:
@@ -44,6 +46,22 @@ def write_windowed_text(
     return window_files.read_windowed_text(spark, out, manifest)
 
 
+def stream_late_window_rows(
+    spark: SparkSession, base_dir: str, allowed_delay_seconds: float = 600, out_dir: str | None = None
+) -> DataFrame:
+    """Stream the text lines into hourly window folders, lines received too long
+    after their window's end into late folders, and read both back."""
+    out = out_dir or scratch_dir(spark, "late_lines")
+    start_late_lines(
+        spark,
+        table_path(base_dir, "text_lines"),
+        os.path.join(out, "lines"),
+        os.path.join(out, "checkpoint"),
+        allowed_delay_seconds=allowed_delay_seconds,
+    ).awaitTermination()
+    return read_late_lines(spark, os.path.join(out, "lines"))
+
+
 def archive_records_hourly(spark: SparkSession, base_dir: str, num_shards: int = 4, out_dir: str | None = None) -> DataFrame:
     """Archive each forwarded message once (its earliest delivery) into
     hourly files by publish time, per subscription and shard.  Each line is a

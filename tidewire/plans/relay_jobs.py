@@ -6,18 +6,26 @@ folder and return what they read back from the topic folders.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewire.functions.timecols import MICROS_PER_DAY, day_of
 from tidewire.operators import delivery, relay
+from tidewire.operators.counted_panes import DEFAULT_PANE_ROWS, count_or_time_panes as panes_by_count_or_time
 from tidewire.operators.panes import DEFAULT_PANE_SECONDS, assign_panes as tag_panes, pane_counts, seconds_to_micros
 from tidewire.operators.pane_reports import relay_fleet as fleet_outputs
+from tidewire.operators.record_table import load_records, read_record_table
+from tidewire.operators.registry import with_registry_panes
 from tidewire.plans.common import fleet_messages, messages, subscriptions
+from tidewire.schema import MESSAGES, SUBSCRIPTIONS
 from tidewire.session import scratch_dir
-from tidewire.sources.tables import read_named, table_path
+from tidewire.sources.tables import read_named, read_table, table_path
 from tidewire.sources.topics import publish, read_published
 from tidewire.streaming.forward import start_forward_records
 from tidewire.streaming.incremental import PaneTable
+from tidewire.streaming.nightly_fleet import NightlyFleetRelay
 from tidewire.streaming.recorded_relay import RecordedRelay, start_recorded_relay
 
 MESSAGE_COLUMNS = ["subscription", "topic", "message_id", "publish_ts", "arrival_ts", "payload", "attributes"]
@@ -139,6 +147,38 @@ def relay_fleet(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def relay_fleet_nightly(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The fleet relay in one run per UTC date of arrival, all adding to
+    ``root``; returns how many messages each run added."""
+    rows = messages(spark, base_dir)
+    job = NightlyFleetRelay(spark, root or scratch_dir(spark, "relay_fleet_nightly"))
+    dates = sorted(r.date for r in rows.select(day_of("arrival_ts").alias("date")).distinct().collect())
+    for date in dates:
+        start = F.lit((date - dt.date(1970, 1, 1)).days * MICROS_PER_DAY)
+        of_date = rows.filter(
+            (F.col("arrival_ts") >= F.timestamp_micros(start))
+            & (F.col("arrival_ts") < F.timestamp_micros(start + MICROS_PER_DAY))
+        )
+        job.run(of_date, subscriptions(spark, base_dir), date, last=date == dates[-1])
+    return job.added()
+
+
+def count_or_time_panes(spark: SparkSession, base_dir: str, pane_rows: int = DEFAULT_PANE_ROWS) -> DataFrame:
+    """Panes of the busy subscriptions, closed after ``pane_rows`` rows or the
+    registry's pane length."""
+    rows = read_table(spark, table_path(base_dir, "busy_messages"), MESSAGES)
+    registry = read_table(spark, table_path(base_dir, "busy_subscriptions"), SUBSCRIPTIONS)
+    return panes_by_count_or_time(with_registry_panes(rows, registry), F.col("_pane_us"), pane_rows)
+
+
+def load_records_table(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Load every message that is a JSON object into a typed table, set the
+    others aside, and return the loaded ones."""
+    root = root or scratch_dir(spark, "record_table")
+    load_records(messages(spark, base_dir), root, 0)
+    return read_record_table(spark, root).filter("status = 'loaded'").drop("payload", "status", "batch")
+
+
 def forward_records_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each real message once, from its earliest delivery."""
     return delivery.forward_records_deduplicated(messages(spark, base_dir))
