@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tidewire.operators import window_files
 from tidewire.operators.window_files import file_name, window_file_manifest, with_windows, write_windowed_text
 from tidewire.sources.tables import SchemaMismatch, read_messages
 
@@ -85,3 +86,13 @@ def test_hour_and_minute_names(spark):
 def test_manifest_counts_lines_per_window_and_shard(spark):
     m = {(r.file_name, r.n_lines) for r in window_file_manifest(_lines(spark)).collect()}
     assert m == {("/out/part-10:00-11:00-1-of-2", 1), ("/out/part-10:00-11:00-0-of-2", 1), ("/out/part-23:00-00:00-1-of-2", 1)}
+
+
+def test_shard_count_follows_the_text_of_a_window(spark, scratch, monkeypatch):
+    monkeypatch.setattr(window_files, "SHARD_BYTES", 100)
+    rows = [(i, f"line {i:03}", dt.datetime(2026, 11, 2, 10 if i else 12)) for i in range(60)]
+    lines = with_windows(spark.createDataFrame(rows, "line_id long, text string, at timestamp"), "at")
+    write_windowed_text(lines, scratch + "/out", num_shards=None, shard_col="line_id")
+    found = window_files.read_windowed_text(spark, scratch + "/out").collect()
+    assert sorted(r.text for r in found) == [r[1] for r in rows]
+    assert {(r.window_start.hour, r.num_shards) for r in found} == {(10, 6), (12, 1)}

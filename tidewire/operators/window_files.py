@@ -15,7 +15,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.timecols import MICROS_PER_SECOND, hhmm_utc, micros, micros_to_ts, stamp_utc
@@ -24,6 +24,9 @@ from tidewire.functions.timecols import MICROS_PER_SECOND, hhmm_utc, micros, mic
 DEFAULT_WINDOW_SECONDS = 3600
 DEFAULT_SHARDS = 2
 
+# Text per shard where the data decides how many shards a window gets.
+SHARD_BYTES = 256 << 20
+
 
 def with_windows(df: DataFrame, ts_col: str, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Adds ``window_start``/``window_end`` of the epoch-aligned tumbling
@@ -130,7 +133,7 @@ def _stamp(us: int) -> str:
 def write_windowed_text(
     rows: DataFrame,
     out_dir: str,
-    num_shards: int = DEFAULT_SHARDS,
+    num_shards: int | None = DEFAULT_SHARDS,
     prefix: str = "",
     shard_col: str | None = None,
     text_col: str = "text",
@@ -139,10 +142,11 @@ def write_windowed_text(
 ) -> DataFrame:
     """Write ``rows`` as text files, one file per (window, shard), and return
     the manifest (group columns, window bounds, shard, num_shards, file path
-    and the rows written to the file).
+    and the rows of the file).
 
-    With ``keep_existing`` a file that already exists is kept and listed
-    instead of refused; a retried write of the same rows uses it.
+    Without ``num_shards`` every window gets as many shards of ``SHARD_BYTES``
+    as its text needs.  With ``keep_existing`` a file that already exists is
+    kept and listed instead of refused; a retried write of the same rows uses it.
 
     ``rows`` needs ``window_start``/``window_end``; a row without a window
     fails the job.  Rows with null text are not written.  The shard is
@@ -153,108 +157,114 @@ def write_windowed_text(
     overwritten.  Only file names pass through the driver.
     """
     spark = rows.sparkSession
-    n = int(num_shards)
     if "window_start" not in rows.columns or "window_end" not in rows.columns:
         raise ValueError("write_windowed_text needs window_start and window_end columns")
     guard = F.when(
         F.col("window_start").isNull() | F.col("window_end").isNull(), F.raise_error(F.lit("row without a window"))
     )
-    shard = F.pmod(F.col(shard_col) if shard_col else F.xxhash64(text_col), F.lit(n)).cast("int")
+    window = [*group_cols, "_ws", "_we"]
     staged = rows.filter(F.col(text_col).isNotNull()).select(
         *group_cols,
         F.coalesce(guard.cast("long"), micros("window_start")).alias("_ws"),
         micros("window_end").alias("_we"),
-        shard.alias("_shard"),
+        (F.col(shard_col) if shard_col else F.xxhash64(text_col)).alias("_key"),
         F.col(text_col).alias("value"),
     )
-    keys = [*group_cols, "_ws", "_we", "_shard"]
+    if num_shards is None:
+        needed = F.ceil(F.sum(F.octet_length("value") + F.lit(1)) / F.lit(SHARD_BYTES)).cast("int")
+        staged = staged.join(staged.groupBy(*window).agg(needed.alias("_n")), window)
+    else:
+        staged = staged.withColumn("_n", F.lit(int(num_shards)))
+    keys = [*window, "_n", "_shard"]
+    staged = staged.select(*window, "_n", F.pmod("_key", "_n").cast("int").alias("_shard"), "value")
     staging = os.path.join(out_dir, f"_staging-{uuid.uuid4().hex[:12]}")
-    staged = staged.persist()
     staged.repartition(*keys).write.partitionBy(*keys).text(staging)
-    # rows per file: one small row per (window, shard), like the file list
-    counts = {
-        tuple(str(v) for v in r[:-1]): r[-1]
-        for r in staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).collect()
-    }
-    staged.unpersist()
 
     fs, jvm = _jvm_fs(spark, staging)
     files = fs.globStatus(jvm.org.apache.hadoop.fs.Path(staging + "/" + "/".join(["*"] * len(keys)) + "/part-*"))
     moves = []
     for status in files:
-        src = status.getPath()
-        parts = {}
-        node = src.getParent()
-        for _ in keys:
-            k, v = node.getName().split("=", 1)
-            parts[k] = v
-            parts["~" + k] = unquote(v)
-            node = node.getParent()
-        sub = [parts[g] for g in group_cols]
-        name = f"{prefix}-{_stamp(int(parts['_ws']))}-{_stamp(int(parts['_we']))}-{parts['_shard']}-of-{n}"
-        dst = jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, *sub, name))
-        moves.append((src, fs.makeQualified(dst), [parts["~" + g] for g in group_cols], parts))
-    taken = {str(d) for _, d, _, _ in moves if fs.exists(d)}
+        folders = str(status.getPath().getParent()).split("/")[-len(keys) :]
+        *groups, ws, we, n, shard = (folder.split("=", 1)[1] for folder in folders)
+        name = f"{prefix}-{_stamp(int(ws))}-{_stamp(int(we))}-{shard}-of-{n}"
+        target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, *groups, name)))
+        listed = (*map(unquote, groups), int(ws), int(we), int(shard), int(n), str(target))
+        moves.append((status.getPath(), target, listed))
+    taken = {str(target) for _, target, _ in moves if fs.exists(target)}
     if taken and not keep_existing:
         raise FileExistsError(f"refusing to overwrite window files: {sorted(taken)[:3]}")
-    if len({str(d) for _, d, _, _ in moves}) != len(moves):
+    if len({str(target) for _, target, _ in moves}) != len(moves):
         raise FileExistsError("two (window, shard) pairs map to the same file name")
-    for parent in {str(d.getParent()) for _, d, _, _ in moves}:
+    for parent in {str(target.getParent()) for _, target, _ in moves}:
         fs.mkdirs(jvm.org.apache.hadoop.fs.Path(parent))
 
-    def move(item):
-        src, dst, sub, parts = item
-        if str(dst) in taken:
-            return (*sub, int(parts["_ws"]), int(parts["_we"]), int(parts["_shard"]), n, str(dst), lines_of(parts))
-        if not fs.rename(src, dst):
-            raise OSError(f"could not move {src} to {dst}")
-        return (*sub, int(parts["_ws"]), int(parts["_we"]), int(parts["_shard"]), n, str(dst), lines_of(parts))
-
-    def lines_of(parts) -> int:
-        return int(counts.get(tuple(parts["~" + k] for k in keys), 0))
+    def move(item) -> None:
+        source, target, _ = item
+        if str(target) not in taken and not fs.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
 
     # renames are metadata operations; a few threads hide their latency
     with ThreadPoolExecutor(max_workers=16) as pool:
-        manifest = list(pool.map(move, moves))
+        list(pool.map(move, moves))
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-    schema = ", ".join(
-        [f"`{g}` string" for g in group_cols] + ["ws long", "we long", "shard int", "num_shards int", "path string", "n_lines long"]
+    schema = ", ".join([*(f"`{g}` string" for g in group_cols), "_ws long, _we long, _shard int, _n int, path string"])
+    counts = staged.groupBy(*[F.col(g).cast("string").alias(g) for g in group_cols], "_ws", "_we", "_n", "_shard").agg(
+        F.count(F.lit(1)).alias("n_lines")
     )
-    return spark.createDataFrame(manifest, schema).select(
+    return spark.createDataFrame([listed for _, _, listed in moves], schema).join(counts, keys, "left").select(
         *group_cols,
-        micros_to_ts("ws").alias("window_start"),
-        micros_to_ts("we").alias("window_end"),
-        "shard",
-        "num_shards",
+        micros_to_ts("_ws").alias("window_start"),
+        micros_to_ts("_we").alias("window_end"),
+        F.col("_shard").alias("shard"),
+        F.col("_n").alias("num_shards"),
         "path",
         "n_lines",
     )
 
 
+def _decoded(name: Column) -> Column:
+    # url_decode takes a plus sign for a blank
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def file_path() -> Column:
     """Path of the file a row was read from, as the file system names it."""
-    # url_decode takes a plus sign for a blank
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-
-
-def read_windowed_text(spark: SparkSession, out_dir: str, manifest: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Lines read back from the files of ``manifest``, joined to their
-    window and shard by file path.  Lines split at \\n, \\r and \\r\\n."""
-    paths = [r.path for r in manifest.select("path").collect()]
-    if not paths:
-        return manifest.select(
-            *group_cols, "window_start", "window_end", "num_shards", "shard", F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("string").alias("text")
-        ).filter(F.lit(False))
-    text = spark.read.text(paths).select(file_path().alias("_fp"), F.col("value").alias("text"))
-    return (
-        text.join(F.broadcast(manifest.withColumn("_fp", F.col("path"))), "_fp")
-        .select(
-            *group_cols,
-            "window_start",
-            "window_end",
-            "num_shards",
-            "shard",
-            F.element_at(F.split("path", "/"), -1).alias("file_name"),
-            "text",
-        )
+    return _decoded(F.col("_metadata.file_path"))
+
+
+def window_files_under(reader: DataFrameReader) -> DataFrameReader:
+    """``reader`` set to read the window files in a folder and those below it."""
+    return reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*-of-*")
+
+
+def with_file_window(rows: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Rows read from window files with what their file's path tells: group
+    columns, window bounds, num_shards, shard and file name."""
+    parts = F.split(file_path(), "/")
+    name = F.element_at(parts, -1)
+
+    def piece(i: int) -> Column:
+        return F.regexp_extract(name, r"-(\d{8}T\d{6})-(\d{8}T\d{6})-(\d+)-of-(\d+)$", i)
+
+    def bound(i: int) -> Column:
+        # the stamp is in UTC, whatever the session's time zone
+        return F.to_timestamp(F.concat(piece(i), F.lit("Z")), "yyyyMMdd'T'HHmmssX")
+
+    return rows.select(
+        *rows.columns,
+        *[_decoded(F.element_at(parts, i - len(group_cols) - 1)).alias(g) for i, g in enumerate(group_cols)],
+        bound(1).alias("window_start"),
+        bound(2).alias("window_end"),
+        piece(4).cast("int").alias("num_shards"),
+        piece(3).cast("int").alias("shard"),
+        name.alias("file_name"),
+    )
+
+
+def read_windowed_text(spark: SparkSession, out_dir: str, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Lines of all window files under ``out_dir`` with their window and shard.
+    Lines split at \\n, \\r and \\r\\n."""
+    lines = window_files_under(spark.read).text(out_dir)
+    return with_file_window(lines, group_cols).select(
+        *group_cols, "window_start", "window_end", "num_shards", "shard", "file_name", F.col("value").alias("text")
     )

@@ -36,14 +36,14 @@ def resent_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_windowed_text(
-    spark: SparkSession, base_dir: str, window_seconds: int = 3600, num_shards: int = 2, out_dir: str | None = None
+    spark: SparkSession, base_dir: str, window_seconds: int = 3600, num_shards: int | None = 2, out_dir: str | None = None
 ) -> DataFrame:
     """Write the text lines into hourly files of two shards (dated names) and
     return every line as read back, with its window, shard and file name."""
     out = out_dir or scratch_dir(spark, "windowed_text")
     lines = window_files.with_windows(text_lines(spark, base_dir), "emitted_ts", window_seconds)
-    manifest = window_files.write_windowed_text(lines, out, num_shards=num_shards, shard_col="line_id")
-    return window_files.read_windowed_text(spark, out, manifest)
+    window_files.write_windowed_text(lines, out, num_shards=num_shards, shard_col="line_id")
+    return window_files.read_windowed_text(spark, out)
 
 
 def stream_late_window_rows(
@@ -62,7 +62,7 @@ def stream_late_window_rows(
     return read_late_lines(spark, os.path.join(out, "lines"))
 
 
-def archive_records_hourly(spark: SparkSession, base_dir: str, num_shards: int = 4, out_dir: str | None = None) -> DataFrame:
+def archive_records_hourly(spark: SparkSession, base_dir: str, num_shards: int | None = 4, out_dir: str | None = None) -> DataFrame:
     """Archive each forwarded message once (its earliest delivery) into
     hourly files by publish time, per subscription and shard.  Each line is a
     JSON record of message_id and text, so multi-line texts survive the
@@ -77,14 +77,8 @@ def archive_records_hourly(spark: SparkSession, base_dir: str, num_shards: int =
     lines = window_files.with_windows(records, "publish_ts", 3600).withColumn(
         "line", F.to_json(F.struct("message_id", "text"))
     )
-    manifest = window_files.write_windowed_text(
-        lines, out, num_shards=num_shards, text_col="line", shard_col=None, group_cols=("subscription",)
-    )
-    paths = [r.path for r in manifest.select("path").collect()]
-    schema = "message_id string, text string"
-    back = spark.read.schema(schema).json(paths).withColumn("_fp", window_files.file_path()) if paths else None
-    if back is None:
-        return manifest.select("subscription", "window_start", "window_end", F.lit(None).cast("string").alias("message_id"), F.lit(None).cast("string").alias("text")).filter(F.lit(False))
-    return back.join(F.broadcast(manifest.withColumnRenamed("path", "_fp")), "_fp").select(
+    window_files.write_windowed_text(lines, out, num_shards=num_shards, text_col="line", group_cols=("subscription",))
+    back = window_files.window_files_under(spark.read).schema("message_id string, text string").json(out)
+    return window_files.with_file_window(back, ("subscription",)).select(
         "subscription", "window_start", "window_end", "message_id", "text"
     )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewire.functions.timecols import MICROS_PER_SECOND, micros
-from tidewire.operators.window_files import file_path, with_windows, write_windowed_text
+from tidewire.operators.window_files import file_path, window_files_under, with_windows, write_windowed_text
 
 _STATE = "ws long, kind string, v long"
 
@@ -170,21 +170,13 @@ class WindowedTextSink:
         """Every line in the window files and the late files, with its window,
         shard, file name and whether it came late."""
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        files = []
-        for base, late in [(self.out_dir, False), (self._path("late"), True)]:
-            depth = len(self.group_cols) + (1 if late else 0)
-            pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(base, *(["*"] * depth), "-*-of-*"))
-            found = pattern.getFileSystem(conf).globStatus(pattern) or []
-            files += [(str(s.getPath()), late) for s in found]
-        if not files:
-            return self.spark.createDataFrame([], "file_name string, late boolean, text string")
-        listing = self.spark.createDataFrame(files, "_fp string, late boolean")
-        text = self.spark.read.text([f for f, _ in files]).select(
-            file_path().alias("_fp"), F.col("value").alias("text")
-        )
-        return text.join(F.broadcast(listing), "_fp").select(
-            F.element_at(F.split("_fp", "/"), -1).alias("file_name"), "late", "text"
+        root = jvm.org.apache.hadoop.fs.Path(self.out_dir)
+        root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(root)
+        late = r"/late/batch=\d+" + "/[^/]+" * (len(self.group_cols) + 1) + "$"
+        return window_files_under(self.spark.read).text(self.out_dir).select(
+            F.element_at(F.split(file_path(), "/"), -1).alias("file_name"),
+            file_path().rlike(late).alias("late"),
+            F.col("value").alias("text"),
         )
 
 
