@@ -2,7 +2,12 @@
 
 import datetime as dt
 import os
+import random
 
+import pytest
+
+from tidewire.operators.panes import pane_counts, seconds_to_micros
+from tidewire.operators.relay import relay_outputs
 from tidewire.plans import file_jobs, relay_jobs, report_jobs
 from tidewire.schema import MESSAGES, SUBSCRIPTIONS, TEXT_LINES
 from tidewire.streaming.recorded_relay import RecordedRelay
@@ -71,6 +76,21 @@ def test_relay_goes_on_after_a_flush(spark, scratch):
     assert len(outputs) == 6
 
 
+def test_rows_a_little_out_of_order_are_put_into_the_right_panes(spark, scratch):
+    rng = random.Random(5)
+    rows = [message(i, i * 0.9 + rng.uniform(0, 8), subscription=rng.choice("ab")) for i in range(150)]
+    job = RecordedRelay(spark, os.path.join(scratch, "topics"), os.path.join(scratch, "panes"), 5)
+    for batch in range(5):
+        job(spark.createDataFrame(rows[30 * batch : 30 * batch + 30], MESSAGES), batch)
+    job.flush()
+    whole = spark.createDataFrame(rows, MESSAGES)
+    want = pane_counts(whole, seconds_to_micros(5)).select("subscription", "pane_start", "n")
+    assert sorted(job.table.read().collect()) == sorted(want.collect())
+    assert sorted(map(str, job.read_back().collect())) == sorted(map(str, relay_outputs(whole, seconds_to_micros(5)).collect()))
+    with pytest.raises(Exception, match="out of arrival order"):
+        job(spark.createDataFrame([message(999, 1, subscription="a")], MESSAGES), 5)
+
+
 def test_window_files_lose_nothing_after_a_flush(spark, scratch):
     sink = WindowedTextSink(spark, os.path.join(scratch, "out"), "emitted_ts", 3600, 1, 600)
     for batch, (i, text) in enumerate([(1, "one"), (2, "two"), (3, "three")]):

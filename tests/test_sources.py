@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tidewire.operators import window_files
 from tidewire.operators.window_files import file_name, window_file_manifest, with_windows, write_windowed_text
-from tidewire.sources.tables import SchemaMismatch, read_messages
+from tidewire.schema import MESSAGES
+from tidewire.sources.tables import SchemaMismatch, checked_batches, read_messages
+from tidewire.streaming.forward import message_stream, start_copy_messages
 
 
 def test_file_with_other_types_is_rejected(spark, scratch):
@@ -25,6 +27,24 @@ def test_file_with_other_types_is_rejected(spark, scratch):
         read_messages(spark, path)
 
 
+def test_one_file_without_a_column_is_rejected(spark, scratch):
+    log = os.path.join(scratch, "log b")
+    # made-up messages; the second file has no payload
+    at = dt.datetime(2026, 11, 2)
+    good = spark.createDataFrame([("1", "s", "t", None, at, at, None, b"x", None)], MESSAGES)
+    good.coalesce(1).write.parquet(log)
+    copies = lambda: start_copy_messages(spark, log, scratch + "/copy", scratch + "/checkpoint").awaitTermination()
+    for _ in range(2):  # a restart reads no row twice
+        copies()
+        assert spark.read.parquet(scratch + "/copy").count() == 1
+    stream = message_stream(spark, log).writeStream.foreachBatch(checked_batches(lambda batch, i: None, log, MESSAGES))
+    good.drop("payload").coalesce(1).write.mode("append").parquet(log)
+    with pytest.raises(SchemaMismatch, match="payload"):
+        read_messages(spark, log)
+    with pytest.raises(Exception, match="missing column payload"):
+        stream.option("checkpointLocation", scratch + "/other").trigger(availableNow=True).start().awaitTermination()
+
+
 def test_declared_schema_reads_every_row(spark, data_dir):
     path = os.path.join(data_dir, "odd", "topic_messages.parquet")
     df = read_messages(spark, path)

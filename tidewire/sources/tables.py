@@ -1,13 +1,15 @@
 """Readers for the message log and the registries.
 
-Every reader uses a declared schema and never infers one.  Parquet files whose
-column types differ from the declaration are rejected with ``SchemaMismatch``
-instead of being read with nulls or silent casts.
+Every reader uses a declared schema and never infers one.  If any Parquet file
+lacks a declared column or has it with another type, the read is rejected with
+``SchemaMismatch`` instead of giving nulls or silent casts.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,8 +21,8 @@ class SchemaMismatch(ValueError):
     """A file's columns do not match the declared schema."""
 
 
-# (session id, path, declared schema) already checked in this process; a
-# recorded table is verified once per session, not on every read.
+# (session id, file, declared schema) already checked in this process; a file is
+# verified once per session, not on every read.
 _VERIFIED: set[tuple[int, str, str]] = set()
 
 
@@ -54,6 +56,46 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+def check_files(spark: SparkSession, files: Iterable[str], schema: StructType) -> None:
+    """Raise ``SchemaMismatch`` if one of the Parquet files, given by their
+    addresses, lacks a column of ``schema`` that its folder names don't hold.
+
+    Merged schemas can't tell, since one good file hides a bad one.  Only the
+    footers of files not seen before are read, many at a time.
+    """
+    memo = lambda file: (id(spark.sparkContext), file, schema.json())
+    new = [f for f in files if memo(f) not in _VERIFIED]
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def missing(file: str) -> list[str]:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf))
+        try:
+            found = reader.getFileMetaData().getSchema()
+            return [c for c in schema.names if not found.containsField(c) and f"/{c}=" not in file]
+        finally:
+            reader.close()
+
+    if new:
+        with ThreadPool(min(32, len(new))) as pool:
+            for file, columns in zip(new, pool.imap(missing, new)):
+                if columns:
+                    raise SchemaMismatch(f"{file}: missing column " + ", ".join(columns))
+        _VERIFIED.update(map(memo, new))
+
+
+def checked_batches(sink: Callable[[DataFrame, int], None], source: str, schema: StructType) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink that first checks the files that have joined the
+    stream's folder ``source``, so that a bad one is rejected there too."""
+
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        check_files(spark, spark.read.schema(schema).parquet(source).inputFiles(), schema)
+        sink(batch, batch_id)
+
+    return checked
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -65,15 +107,16 @@ def read_table(
 ) -> DataFrame:
     """Read parquet at ``path`` with the declared ``schema``.
 
-    With ``verify`` the file footers are merged (a distributed job over the
-    footers only) and compared with the declaration first.  With ``stream`` the
-    result is a streaming DataFrame over the folder.
+    With ``verify`` the types in all files (a distributed job over the footers
+    only) and the columns of every file are compared with the declaration first.
+    With ``stream`` the result is a streaming DataFrame over the folder.
     """
-    memo = (id(spark.sparkContext), path, schema.json())
-    if verify and (stream or memo not in _VERIFIED):
-        found = spark.read.option("mergeSchema", "true").parquet(path).schema
-        check_schema(found, schema, path)
-        _VERIFIED.add(memo)
+    table = spark.read.schema(schema).parquet(path)
+    if verify:
+        files = table.inputFiles()
+        if not files or any((id(spark.sparkContext), f, schema.json()) not in _VERIFIED for f in files):
+            check_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, schema, path)
+            check_files(spark, files, schema)
     if stream:
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
@@ -82,7 +125,7 @@ def read_table(
             # a stream source watches a folder: watch the file's folder for it
             return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
         return reader.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    return table
 
 
 def read_messages(spark: SparkSession, path: str, **kw) -> DataFrame:

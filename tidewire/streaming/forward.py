@@ -14,18 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewire.operators.relay import RECORD_TOPIC, forward_records
 from tidewire.schema import MESSAGES
-from tidewire.sources.tables import read_table
+from tidewire.sources.tables import checked_batches, read_table
 from tidewire.sources.topics import publish
 
 
 def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The message folder ``source`` as a stream with the declared schema;
-    files whose types differ are rejected before the stream starts."""
+    files that differ are rejected before the stream starts, later ones by
+    ``checked_batches``."""
     return read_table(spark, source, MESSAGES, stream=True, max_files_per_trigger=max_files_per_trigger)
 
 
-def _start(df: DataFrame, sink, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = df.writeStream.queryName(name).foreachBatch(sink).option("checkpointLocation", checkpoint)
+def _start(df: DataFrame, source: str, sink, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+    writer = df.writeStream.queryName(name).foreachBatch(checked_batches(sink, source, MESSAGES)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
@@ -48,7 +49,7 @@ def start_forward_records(
     def sink(batch: DataFrame, batch_id: int) -> None:
         publish(batch, out_root, producer, batch_id)
 
-    return _start(records, sink, checkpoint, available_now, producer)
+    return _start(records, source, sink, checkpoint, available_now, producer)
 
 
 def start_publish_messages(
@@ -61,7 +62,7 @@ def start_publish_messages(
     def sink(batch: DataFrame, batch_id: int) -> None:
         publish(batch, out_root, producer, batch_id)
 
-    return _start(rows, sink, checkpoint, available_now, producer)
+    return _start(rows, source, sink, checkpoint, available_now, producer)
 
 
 def start_copy_messages(
@@ -74,4 +75,4 @@ def start_copy_messages(
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-    return _start(rows, sink, checkpoint, available_now, "read_messages")
+    return _start(rows, source, sink, checkpoint, available_now, "read_messages")

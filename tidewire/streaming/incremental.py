@@ -1,37 +1,51 @@
 """A pane-count table kept current as the message log grows.
 
 The table lives in a folder as one delta per processed increment
-(``delta=<id>``).  A delta holds the panes that the increment opened plus every
-subscription's pane that was open before it, with its full count; reading the
-table keeps, for every (subscription, pane_start), the row of the latest
-delta.  Each increment only reads its own rows and the latest delta (one open
-pane per subscription), so the work per increment does not grow with the
-table.
-
-Increments must hold rows arriving later than those already merged.  An
-increment id that was already merged is skipped, so re-running it changes
-nothing, and a restart resumes after the last merged increment.
+(``delta=<id>``).  Rows may come a little out of arrival order: a pane is final
+once its subscription has a later pane that opened at least ``grace_us`` before
+the subscription's latest arrival.  Panes that are not final are cut again with
+the next increment, from the distinct arrival times since the first of them
+(``times=<id>``).  A delta holds every pane cut by its increment, and with
+count 0 those that an earlier row has moved; reading the table keeps the latest
+row of each (subscription, pane_start).  An increment only reads its own rows
+and what the latest one left open, so the work does not grow with the table.
+
+A row that comes later than the grace allows, before the first pane still open,
+fails its increment with an error.  An increment id that was already merged is
+skipped, so re-running it changes nothing, and a restart resumes after the last
+merged increment.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewire.functions.timecols import MICROS_PER_SECOND, micros, micros_to_ts
 from tidewire.operators.panes import pane_counts
-from tidewire.schema import PANE_COUNTS
+from tidewire.schema import MESSAGES, PANE_COUNTS
+from tidewire.session import checkpoint_dir
+from tidewire.sources.tables import checked_batches
+
+#: Panes with the start of their subscription's first pane that is not final;
+#: null while none is final yet.
+_DELTA = "subscription string, pane_start timestamp, n long, open_from timestamp"
+_TIMES = "subscription string, arrival_ts timestamp, n long"
+_FINAL = "coalesce(pane_start < open_from, false)"
 
 
 class PaneTable:
     """Pane counts per subscription under ``root``, merged increment by
-    increment with pane length ``pane_us`` (micros)."""
+    increment with pane length ``pane_us``; rows may be ``grace_us`` out of
+    arrival order (both in micros)."""
 
-    def __init__(self, spark: SparkSession, root: str, pane_us: int):
+    def __init__(self, spark: SparkSession, root: str, pane_us: int, grace_us: int = 10 * MICROS_PER_SECOND):
         self.spark = spark
         self.root = root
         self.pane_us = int(pane_us)
+        self.grace_us = int(grace_us)
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -66,7 +80,21 @@ class PaneTable:
         deltas = self._deltas()
         if deltas is None:
             return self.spark.createDataFrame([], PANE_COUNTS)
-        return deltas.groupBy("subscription", "pane_start").agg(F.max_by("n", "_delta").alias("n"))
+        return deltas.groupBy("subscription", "pane_start").agg(F.max_by("n", "_delta").alias("n")).filter("n > 0")
+
+    def _left_by(self, name: str, increment_id: int | None, schema: str) -> DataFrame:
+        if increment_id is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(os.path.join(self.root, f"{name}={increment_id}"))
+
+    def final_panes(self, increment_id: int) -> DataFrame:
+        """Panes that became final with this increment."""
+        return self._left_by("delta", increment_id, _DELTA).filter(f"n > 0 and {_FINAL}").drop("open_from")
+
+    def open_panes(self) -> DataFrame:
+        """Panes that later rows may still change."""
+        done = self.merged_ids()
+        return self._left_by("delta", done[-1] if done else None, _DELTA).filter(f"n > 0 and not {_FINAL}").drop("open_from")
 
     def merge(self, increment: DataFrame, increment_id: int) -> bool:
         """Merge the message rows of ``increment``; False when that increment
@@ -74,35 +102,32 @@ class PaneTable:
         done = self.merged_ids()
         if increment_id in done:
             return False
-        # every delta holds each subscription's open pane, so the latest delta
-        # alone gives the open panes: the work does not grow with history
-        earlier = [i for i in done if i < increment_id]
-        current = (
-            self.spark.read.schema(PANE_COUNTS).parquet(os.path.join(self.root, f"delta={earlier[-1]}"))
-            if earlier
-            else self.spark.createDataFrame([], PANE_COUNTS)
-        )
-        w = Window.partitionBy("subscription")
-        open_panes = (
-            current.withColumn("_last", F.max("pane_start").over(w))
-            .filter(F.col("pane_start") == F.col("_last"))
-            .select("subscription", "pane_start", F.col("n").alias("n_before"))
+        checkpoint_dir(self.spark)
+        latest = max((i for i in done if i < increment_id), default=None)
+        before = self._left_by("delta", latest, _DELTA).filter(f"n > 0 and not {_FINAL}")
+        floors = before.groupBy("subscription").agg(F.max("open_from").alias("_floor"))
+        too_late = F.raise_error(F.concat(F.lit("row out of arrival order by more than the grace allows: "), F.col("subscription"), F.lit(" "), F.col("arrival_ts").cast("string")))
+        new = (
+            increment.join(floors, "subscription", "left")
+            .withColumn("arrival_ts", F.when(F.col("arrival_ts") < F.col("_floor"), too_late.cast("timestamp")).otherwise(F.col("arrival_ts")))
+            .select("subscription", "arrival_ts", F.lit(1).cast("long").alias("n"))
         )
-        # the open pane's start re-enters the walk with weight 0, so new rows
-        # before its end join it and later rows open new panes after it
-        rows = increment.select("subscription", "arrival_ts", F.lit(1).alias("_w")).unionByName(
-            open_panes.select("subscription", F.col("pane_start").alias("arrival_ts"), F.lit(0).alias("_w"))
+        times = new.unionByName(self._left_by("times", latest, _TIMES))
+
+        panes = pane_counts(times, F.lit(self.pane_us), weight_col="n").select("subscription", "pane_start", "n").checkpoint()
+        settled = times.groupBy("subscription").agg(micros_to_ts(F.max(micros("arrival_ts")) - self.grace_us).alias("_settled"))
+        moved = before.filter("subscription is not null").join(panes, ["subscription", "pane_start"], "left_anti").select("subscription", "pane_start", F.lit(0).cast("long").alias("n"))
+        open_from = (
+            panes.join(settled, "subscription")
+            .groupBy("subscription")
+            .agg(F.max(F.when(F.col("pane_start") <= F.col("_settled"), F.col("pane_start"))).alias("open_from"))
         )
-        fresh = pane_counts(rows, F.lit(self.pane_us), weight_col="_w")
-        delta = (
-            fresh.join(open_panes, ["subscription", "pane_start"], "full")
-            .select(
-                "subscription",
-                "pane_start",
-                (F.coalesce("n", F.lit(0)) + F.coalesce("n_before", F.lit(0))).alias("n"),
-            )
-        )
-        delta.write.mode("overwrite").parquet(os.path.join(self.root, f"delta={increment_id}"))
+        delta = os.path.join(self.root, f"delta={increment_id}")
+        panes.unionByName(moved).join(open_from, "subscription", "left").write.mode("overwrite").parquet(delta)
+
+        opened = self._left_by("delta", increment_id, _DELTA).groupBy("subscription").agg(F.max("open_from").alias("open_from"))
+        left = times.join(opened, "subscription", "left").filter("open_from is null or arrival_ts >= open_from")
+        left.groupBy("subscription", "arrival_ts").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(os.path.join(self.root, f"times={increment_id}"))
         self._mark(increment_id)
         return True
 
@@ -130,7 +155,7 @@ def start_pane_counts(
         message_stream(spark, source, max_files_per_trigger)
         .select("subscription", "arrival_ts")
         .writeStream.queryName("pane_counts")
-        .foreachBatch(sink)
+        .foreachBatch(checked_batches(sink, source, MESSAGES))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")

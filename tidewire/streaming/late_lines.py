@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewire.functions.timecols import MICROS_PER_SECOND, micros, micros_to_ts
 from tidewire.operators.window_files import DEFAULT_WINDOW_SECONDS, with_windows
 from tidewire.schema import TEXT_LINES
-from tidewire.sources.tables import read_table
+from tidewire.sources.tables import checked_batches, read_table
 
 _WRITTEN = "line_id long, window_end timestamp, text string, folder string, window_us long, batch long"
 
@@ -51,7 +51,7 @@ def start_late_lines(
         )
 
     lines = read_table(spark, source, TEXT_LINES, stream=True)
-    query = lines.writeStream.queryName("late_lines").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    query = lines.writeStream.queryName("late_lines").foreachBatch(checked_batches(sink, source, TEXT_LINES)).option("checkpointLocation", checkpoint)
     return query.trigger(availableNow=True).start()
 
 

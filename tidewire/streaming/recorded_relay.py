@@ -3,25 +3,23 @@ time (``arrival_ts``), so that a replay gives exactly the batch result.
 
 Each micro-batch publishes its records, merges its rows into the pane table
 (see ``incremental.PaneTable``) and publishes an idle signal and a heartbeat
-for every pane the batch closed: every pane of the merged delta except each
-subscription's last, still open one.  Everything is keyed by the batch id, so
-a replayed batch republishes the same rows in place.  Increments must arrive
-in arrival order, as a recorded log replays.  A bounded run ends with
-``flush``, which publishes the panes still open.
+for every pane that became final with the batch.  Everything is keyed by the
+batch id, so a replayed batch republishes the same rows in place.  Rows may be
+a few seconds out of arrival order, as in a recorded log.  A bounded run ends
+with ``flush``, which publishes the panes still open.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewire.functions.payload import HEARTBEAT_TEXT
 from tidewire.functions.timecols import MICROS_PER_SECOND
 from tidewire.operators.relay import HEARTBEAT_TOPIC, RECORD_TOPIC, SIGNAL_TOPIC, forward_records
-from tidewire.schema import PANE_COUNTS
+from tidewire.schema import MESSAGES
+from tidewire.sources.tables import checked_batches
 from tidewire.sources.topics import publish, read_published
 from tidewire.streaming.forward import message_stream
 from tidewire.streaming.incremental import PaneTable
@@ -62,36 +60,26 @@ class RecordedRelay:
         self.table = PaneTable(spark, state_root, pane_seconds * MICROS_PER_SECOND)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("subscription", "message_id", "arrival_ts", "payload").persist()
-        try:
-            records = forward_records(rows).select(
-                F.lit(RECORD_TOPIC).alias("topic"),
-                "subscription",
-                F.lit(RECORD_TOPIC).alias("out_topic"),
-                F.lit(None).cast("timestamp").alias("pane_start"),
-                "message_id",
-                "arrival_ts",
-                "payload",
-            )
-            publish(records, self.out_root, "relay_records", batch_id)
-            self.table.merge(rows.select("subscription", "arrival_ts"), batch_id)
-        finally:
-            rows.unpersist()
-        delta = self.spark.read.schema(PANE_COUNTS).parquet(os.path.join(self.table.root, f"delta={batch_id}"))
-        last = F.max("pane_start").over(Window.partitionBy("subscription"))
-        closed = delta.withColumn("_last", last).filter(F.col("pane_start") < F.col("_last"))
-        publish(_pane_outputs(closed), self.out_root, "relay_panes", batch_id)
+        # Two reads, each of the columns it needs, rather than a cached copy.
+        records = forward_records(batch.select("subscription", "message_id", "arrival_ts", "payload")).select(
+            F.lit(RECORD_TOPIC).alias("topic"),
+            "subscription",
+            F.lit(RECORD_TOPIC).alias("out_topic"),
+            F.lit(None).cast("timestamp").alias("pane_start"),
+            "message_id",
+            "arrival_ts",
+            "payload",
+        )
+        publish(records, self.out_root, "relay_records", batch_id)
+        self.table.merge(batch.select("subscription", "arrival_ts"), batch_id)
+        publish(_pane_outputs(self.table.final_panes(batch_id)), self.out_root, "relay_panes", batch_id)
 
     def flush(self) -> None:
         """Publish the signals and heartbeats of the panes still open."""
         merged = self.table.merged_ids()
         if not merged:
             return
-        # the latest delta holds every subscription's open pane
-        latest = self.spark.read.schema(PANE_COUNTS).parquet(os.path.join(self.table.root, f"delta={merged[-1]}"))
-        last = F.max("pane_start").over(Window.partitionBy("subscription"))
-        still_open = latest.withColumn("_last", last).filter(F.col("pane_start") == F.col("_last"))
-        publish(_pane_outputs(still_open), self.out_root, "relay_flush", merged[-1])
+        publish(_pane_outputs(self.table.open_panes()), self.out_root, "relay_flush", merged[-1])
 
     def read_back(self) -> DataFrame:
         """Every row the relay published: records, signals and heartbeats.
@@ -115,7 +103,7 @@ def start_recorded_relay(
     return (
         message_stream(spark, source, max_files_per_trigger)
         .writeStream.queryName("recorded_relay")
-        .foreachBatch(relay)
+        .foreachBatch(checked_batches(relay, source, MESSAGES))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

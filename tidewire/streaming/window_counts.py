@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.payload import is_heartbeat, payload_length
 from tidewire.functions.timecols import MICROS_PER_SECOND, floor_micros, micros, micros_to_ts
+from tidewire.schema import MESSAGES
+from tidewire.sources.tables import checked_batches
 from tidewire.streaming.forward import message_stream
 
 _DELTA = "topic string, ws long, rows long, messages long, heartbeats long, bytes long"
@@ -123,7 +125,7 @@ def start_window_counts(
     writer = (
         message_stream(spark, source, max_files_per_trigger)
         .writeStream.queryName("window_counts")
-        .foreachBatch(lambda df, bid: table.merge(df, bid))
+        .foreachBatch(checked_batches(table.merge, source, MESSAGES))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
