@@ -2,6 +2,8 @@
 
 All of these follow consecutive arrivals per subscription.  They use the
 bucketed ordered scans, so a busy subscription is spread over many tasks.
+Scans that follow the arrivals several times do so over a checkpointed table of
+distinct arrival times, which is read from the log once.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewire.functions.payload import is_heartbeat
 from tidewire.functions.timecols import MICROS_PER_SECOND, micros, micros_to_ts
 from tidewire.operators.ordered import carry_last, consecutive_pairs
+from tidewire.session import checkpoint_dir
 
 
 def _real_times(messages: DataFrame) -> DataFrame:
@@ -53,11 +56,13 @@ def activity_sessions(messages: DataFrame, gap_seconds: float = 600) -> DataFram
         "subscription", "message_id", micros("arrival_ts").alias("t")
     )
     g = int(gap_seconds * MICROS_PER_SECOND)
-    pairs = consecutive_pairs(real.select("subscription", "t"), ["subscription"])
+    checkpoint_dir(messages.sparkSession)
+    arrivals = real.select("subscription", "t").distinct().checkpoint()
+    pairs = consecutive_pairs(arrivals, ["subscription"])
     breaks = pairs.filter(F.col("t") - F.col("prev") >= F.lit(g)).select("subscription", "t")
-    firsts = real.groupBy("subscription").agg(F.min("t").alias("t"))
+    firsts = arrivals.groupBy("subscription").agg(F.min("t").alias("t"))
     starts = breaks.unionByName(firsts).withColumn("_start", F.col("t"))
-    times = real.select("subscription", "t").distinct().join(starts, ["subscription", "t"], "left")
+    times = arrivals.join(starts, ["subscription", "t"], "left")
     sessions = carry_last(times, ["subscription"], "t", "_start", "session")
     return (
         real.join(sessions.select("subscription", "t", "session"), ["subscription", "t"])
@@ -81,20 +86,25 @@ def heartbeat_loop_health(messages_with_panes: DataFrame) -> DataFrame:
     """Gaps between consecutive distinct heartbeat arrivals longer than twice
     the subscription's pane length, with the non-heartbeat rows strictly
     inside each gap.  Expects ``pane_seconds`` on every row."""
-    rows = messages_with_panes.select(
-        "subscription", "pane_seconds", micros("arrival_ts").alias("t"), is_heartbeat("payload").alias("hb")
+    checkpoint_dir(messages_with_panes.sparkSession)
+    rows = (
+        messages_with_panes.groupBy(
+            "subscription", "pane_seconds", micros("arrival_ts").alias("t"), is_heartbeat("payload").alias("hb")
+        )
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
     )
     beats = rows.filter("hb").select("subscription", "pane_seconds", "t")
     pairs = consecutive_pairs(beats, ["subscription", "pane_seconds"])
     gaps = pairs.filter(F.col("t") - F.col("prev") > F.col("pane_seconds") * F.lit(2 * MICROS_PER_SECOND))
     # every real row takes the latest heartbeat arrival at or before it
-    marks = beats.select("subscription", "t").distinct().withColumn("_v", F.col("t"))
-    reals = rows.filter(~F.col("hb")).select("subscription", "t", F.lit(None).cast("long").alias("_v"))
+    marks = beats.select("subscription", "t", F.lit(0).cast("long").alias("n"), F.col("t").alias("_v"))
+    reals = rows.filter(~F.col("hb")).select("subscription", "t", "n", F.lit(None).cast("long").alias("_v"))
     carried = carry_last(marks.unionByName(reals).withColumn("_real", F.col("_v").isNull()), ["subscription"], "t", "_v", "_hb")
     inside = (
         carried.filter(F.col("_real") & (F.col("_hb") < F.col("t")))
         .groupBy("subscription", F.col("_hb").alias("prev"))
-        .agg(F.count(F.lit(1)).alias("real_rows"))
+        .agg(F.sum("n").alias("real_rows"))
     )
     return gaps.join(inside, ["subscription", "prev"], "left").select(
         "subscription",
