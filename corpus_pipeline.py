@@ -20,15 +20,26 @@ from tidewire.session import scratch_dir, ship_package
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
-    unknown = identify_languages(docs).filter("not kept").select("doc_id")
-    return docs.join(unknown, "doc_id", "left_anti").select(*docs.columns)
+    """Documents whose language can be told.
+
+    Rows are told apart by what the language is told from, since ids may be
+    null or repeat.
+    """
+    known_by = docs.withColumn("_evidence", F.struct(F.sha2("text", 256).alias("digest"), "lang", "source"))
+    unknown = identify_languages(known_by, "_evidence").filter("not kept").select(F.col("doc_id").alias("_evidence")).distinct()
+    return known_by.join(unknown, "_evidence", "left_anti").select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document, the one with the least id, of each near-duplicate group."""
-    copies = near_duplicate_groups(docs).filter("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row, the one with the least id, of each near-duplicate group.
+
+    Equal texts share a group whatever their ids, so groups are found by text.
+    A null id comes after all others.
+    """
+    by_text = docs.withColumn("_text", F.xxhash64("text"))
+    groups = near_duplicate_groups(by_text, "_text").select(F.col("doc_id").alias("_text"), "component_id").distinct()
+    first = F.min(F.struct(F.isnull("doc_id").alias("_last"), F.col("doc_id").alias("_id"), F.struct(*docs.columns).alias("row")))
+    return by_text.join(groups, "_text").groupBy("component_id").agg(first.alias("first")).select("first.row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

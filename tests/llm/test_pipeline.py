@@ -1,7 +1,9 @@
 """All stages in a row over a small table."""
 
+import random
+
 import corpus_pipeline
-from tests.llm.made_up import documents, frame
+from tests.llm.made_up import documents, frame, words
 from tidewire.session import scratch_dir
 
 
@@ -18,3 +20,15 @@ def test_stages_keep_columns_and_clean_documents(spark):
     got = corpus_pipeline.run(spark, base)
     assert {"doc_id", "sequence_id", "offset", "ids"} <= set(got.columns)
     assert 0 < got.select("doc_id").distinct().count() <= len(rows)
+
+
+def test_one_copy_of_repeated_rows_survives(spark):
+    rng = random.Random(5)
+    text = {name: " ".join(words(rng, 80)) for name in ("repeated", "null ids", "mixed", "shares an id", "single")}
+    rows = [(1, text["repeated"]), (1, text["repeated"]), (None, text["null ids"]), (None, text["null ids"]), (None, text["mixed"]), (2, text["mixed"]), (3, text["mixed"])]
+    rows += [(4, text["shares an id"]), (4, "12 ??"), (None, "34 !!"), (5, text["single"])]
+    left = frame(spark, [(i, t, None if i == 5 else "en", "s", len(t)) for i, t in rows])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, left, "")
+    got = sorted((r.text, r.doc_id) for r in left.collect())
+    assert got == sorted([(text["repeated"], 1), (text["null ids"], None), (text["mixed"], 2), (text["shares an id"], 4), (text["single"], 5)], key=lambda x: x[0])
