@@ -27,6 +27,17 @@ def test_held_out_accuracy_and_weak_texts(spark):
     assert (got[2001].language, got[2002].language, got[2003].kept) == ("de", None, False)
 
 
+def test_rare_languages_among_many_copies(spark):
+    rng = random.Random(6)
+    true = ["en"] * 1200 + ["de"] * 400 + ["fr"] * 12
+    rows = [(i, text(rng, lang, 40), lang, "web", 0) for i, lang in enumerate(true)]
+    rows += [(5000 + i, rows[0][1], "en", "web", 0) for i in range(3000)]
+    # Made up for the test: a label that only wrong declarations have.
+    rows += [(9000 + i, text(rng, "en", 40), "xx", "web", 0) for i in range(12)]
+    got = {r.doc_id: r for r in identify_languages(frame(spark, rows)).collect()}
+    assert [i for i, lang in enumerate(true) if got[i].language != lang or not got[i].kept] == []
+
+
 def test_no_labels_and_empty_table(spark):
     assert identify_languages(frame(spark, [])).count() == 0
     assert [r.kept for r in identify_languages(frame(spark, [(1, "some text", None, None, 0)])).collect()] == [False]

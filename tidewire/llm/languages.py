@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.llm.words import bytes_of, drawn, in_pieces
+from tidewire.llm.words import bytes_of, in_pieces
 from tidewire.session import checkpoint_dir
 
 _CODE = np.zeros(256, np.int32)  # 0: neither a letter nor part of one
@@ -39,6 +39,7 @@ def _sequences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 class TextModel:
     languages: list[str]
     scores: np.ndarray  # language by sequence: log probability
+    shares: np.ndarray  # of each language in the labelled texts
 
     def evidence(self, column) -> tuple[np.ndarray, np.ndarray]:
         """Log likelihood of each text by language, and how many sequences it has."""
@@ -48,30 +49,39 @@ class TextModel:
         return np.stack([np.bincount(doc, weights=s[found], minlength=n) for s in self.scores], axis=1), np.bincount(doc, minlength=n)
 
 
-def fit_text_model(rows: DataFrame, text_col: str, label_col: str, sample: int = 4000) -> TextModel:
-    """Fit to ``sample`` different labelled texts.  A label needs a hundredth
-    of them to count as a language."""
-    labelled = rows.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{label_col}`").alias("label")).filter("text is not null and label is not null")
+def fit_text_model(rows: DataFrame, text_col: str, label_col: str, sample: int = 1000, enough: int = 10) -> TextModel:
+    """Fit to about ``sample`` different texts of each label.
+
+    A label counts as a language if ``enough`` different texts in the whole
+    table have it, or a hundredth of them in a table with few.
+    """
+    checkpoint_dir(rows.sparkSession)
+    labelled = rows.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{label_col}`").alias("label")).filter("text is not null and label is not null").withColumn("h", F.xxhash64("text"))
+    sizes = labelled.select("label", "h").distinct().groupBy("label").agg(F.count("*").alias("texts")).checkpoint()
+    different = sizes.agg(F.sum("texts")).first()[0] or 0
+    known = sizes.filter(F.col("texts") >= min(enough, 0.01 * different))
+    # Hashes spread evenly, so a share of their range holds that share of the texts.
+    chosen = labelled.join(F.broadcast(known), "label").filter(F.pmod("h", F.lit(1 << 31)) * F.col("texts") < float(sample << 31))
+    chosen = chosen.groupBy("label", "h").agg(F.first("text").alias("text")).select("text", "label")
 
     def count(batches):
-        """How often each label has each sequence, and at -1 its texts."""
+        """How often each label has each sequence."""
         for batch in in_pieces(batches, 0):
             labels = np.array(batch.column(1).to_pylist(), dtype=object)
             found, doc = _sequences(*bytes_of(batch.column(0)))
             for name in set(labels):
                 own, n = np.unique(found[labels[doc] == name], return_counts=True)
-                sequence, n = np.append(own, -1), np.append(n, (labels == name).sum())
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(n)), pa.array(sequence.astype(np.int32)), pa.array(n.astype(np.int64))], names=["label", "sequence", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(n), pa.string()), pa.array(own.astype(np.int32)), pa.array(n.astype(np.int64))], names=["label", "sequence", "n"])
 
-    counted = drawn(labelled, sample, "text").mapInArrow(count, "label string, sequence int, n long")
-    total: dict[str, list] = {}
+    counted = chosen.mapInArrow(count, "label string, sequence int, n long")
+    texts = {r.label: r.texts for r in known.collect()}
+    names = sorted(texts)
+    counts = np.full((len(names), 1 << 18), 0.1)
     # At most as many rows as there are labels times sequences.
     for name, rows in counted.groupBy("label", "sequence").agg(F.sum("n").alias("n")).toPandas().groupby("label"):
-        at = rows["sequence"].to_numpy()
-        total[name] = [rows["n"][at < 0].sum(), np.bincount(at[at >= 0], weights=rows["n"][at >= 0], minlength=1 << 18)]
-    names = sorted(k for k, (n, _) in total.items() if n >= 0.01 * sum(x for x, _ in total.values()))
-    counts = np.array([total[k][1] for k in names], float).reshape(len(names), 1 << 18) + 0.1
-    return TextModel(names, np.log(counts / counts.sum(axis=1, keepdims=True)))
+        counts[names.index(name), rows["sequence"].to_numpy()] += rows["n"].to_numpy()
+    shares = np.array([texts[k] for k in names], float)
+    return TextModel(names, np.log(counts / counts.sum(axis=1, keepdims=True)), shares / shares.sum())
 
 
 def identify_languages(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", declared_col: str | None = "lang", host_col: str | None = "source", suffix_col: str | None = None, model: TextModel | None = None, trust: float = 0.2, prior_rows: float = 20.0, least: float = 0.5) -> DataFrame:
@@ -104,9 +114,11 @@ def identify_languages(rows: DataFrame, id_col: str = "doc_id", text_col: str =
 
     seen = plain.mapInArrow(work, f"doc_id {kind}, declared string, host string, suffix string, n long, " + ", ".join(f"{t} double" for t in text)).checkpoint()
 
-    # How the text alone shares each row out among the languages.
-    whole = sum(F.exp(t) for t in text)
-    shares = seen.filter("n > 0").select("declared", "host", "suffix", *[(F.exp(t) / whole).alias(t) for t in text])
+    # How the text alone shares each row out among the languages.  A rare label
+    # that was put on texts of a common language must not take half of those.
+    weights = [F.exp(t) * F.lit(float(p)) for t, p in zip(text, model.shares)]
+    whole = sum(weights)
+    shares = seen.filter("n > 0").select("declared", "host", "suffix", *[(w / whole).alias(t) for w, t in zip(weights, text)])
     sums = shares.groupBy("declared", "host", "suffix").agg(*[F.sum(t).alias(t) for t in text]).checkpoint()
 
     def grouped(by: list[str]) -> DataFrame:
