@@ -30,6 +30,23 @@ def test_blocks():
     assert [b[0] for b in blocks("2 < 3 <p>unclosed <b")] == ["2 < 3", "unclosed"]
 
 
+@pytest.mark.parametrize(
+    "html, shown",
+    [
+        ("<p>a <svg class='i'/> b</p><p>c</p><svg><text>no</text></svg><p>d", ["a b", "c", "d"]),
+        ("<p>a <svg-icon name=x></svg-icon> b</p><p>c", ["a", "b", "c"]),
+        ("<p>a <math/> b</p><p>If <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='tex'>x=2</annotation></semantics></math> then", ["a b", "If x=2 then"]),
+        ("<!doctype html><html><head><meta charset=utf-8><title>T</title><link rel=x><style>p{}</style><h1>a</h1><p>b", ["a", "b"]),
+        ("<head><title>T</title>\n a <p>b", ["a", "b"]),
+        ("<head><script/>var no</script><title>T</title></head><body><p>a", ["a"]),
+    ],
+)
+def test_short_forms_of_pages(html, shown):
+    found = blocks(html)
+    assert [b[0] for b in found] == shown
+    assert not any("<head>" in b[1] for b in found)
+
+
 def test_held_out_layouts(labeller):
     rng, right, n = random.Random(123), 0, 0
     for _ in range(300):

@@ -6,15 +6,22 @@ import re
 from html import unescape
 
 #: Elements that don't interrupt a block of text.
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset(
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q ruby rp rt s samp small span strike strong sub sup time tt u var wbr "
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element of the same kind ends where the next one begins.
 _ENDS_SAME = frozenset("p li dt dd tr td th option".split())
+#: What can stand in the head; anything else begins the body.
+_IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|math|iframe|object|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
+    # Only svg and the hidden notes of formulas can end at their own tag.
+    r"|<(?P<raw>(?P<closable>svg|annotation-xml|annotation)|script|style|noscript|template|textarea|select|iframe|object|title)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+    r"(?:(?<=/>)(?(closable)|(?!))|.*?(?:</(?P=raw)\s*>|\Z))"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
     r"|(?P<text>[^<]+|<)",
@@ -36,7 +43,8 @@ def blocks(html: str | None) -> list[tuple[str, tuple[str, ...], int]]:
 
     References are decoded, white space is turned into single blanks, and
     blocks without text are left out.  Text in the head, in scripts, styles and
-    other hidden elements isn't shown and gives no block.
+    other hidden elements isn't shown and gives no block.  The head ends at the
+    first text or element that can't stand in it, whether or not tags say so.
     """
     out, stack, parts = [], [], []
     linked = 0
@@ -52,6 +60,10 @@ def blocks(html: str | None) -> list[tuple[str, tuple[str, ...], int]]:
     in_head = False
     for m in _TOKEN.finditer(html or ""):
         text = m["text"]
+        begun = (m["raw"] or m["name"] or "").lower()
+        if in_head and (text and text.strip() or begun == "body" or begun and not m["end"] and begun not in _IN_HEAD):
+            in_head = False
+            stack = [x for x in stack if x[0] != "head"]
         if text:
             if not in_head:
                 parts.append(text)
@@ -63,8 +75,8 @@ def blocks(html: str | None) -> list[tuple[str, tuple[str, ...], int]]:
             if m["raw"] and m["raw"].lower() != "title":
                 parts.append(" ")
             continue
-        if tag in ("head", "body"):
-            in_head = tag == "head" and not m["end"]
+        if tag == "head":
+            in_head = not m["end"]
         if tag == "br":
             parts.append(" ")
         elif tag not in INLINE:
