@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidewire.llm.topk import top_products
+from tidewire.llm.topk import dealt, top_products
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -31,6 +31,19 @@ def test_equals_full_comparison(spark):
     assert got == brute(rows, 5, 10)
 
 
+def test_many_queries_of_a_block_are_dealt_out(spark):
+    blocks = spark.range(20).selectExpr("id % 2 as block", "id")
+    asked = spark.range(1000).selectExpr("0L as block", "id").union(spark.range(5).selectExpr("1L", "id"))
+    vectors, queries = dealt(blocks, asked, 100)
+    assert queries.groupBy("block", "chunk").count().agg(F.max("count")).first()[0] < 200
+    met = vectors.withColumnRenamed("id", "vector").join(queries, ["block", "chunk"])
+    assert met.count() == met.select("vector", "id", "block").distinct().count() == 10 * 1005
+    rng = np.random.default_rng(2)
+    rows = [(i, np.floor(rng.normal(0, 50, 6)).tolist(), 0) for i in range(300)]
+    got = {tuple(r) for r in top_products(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 3 == 0, ring_rows=50, query_rows=10).collect()}
+    assert got == brute(rows, 5, 3)
+
+
 def test_few_and_no_rows(spark):
     few = [(0, [1.0, 2.0], 0), (1, [0.0, 1.0], 0), (2, [5.0, -1.0], 0)]
     assert {tuple(r) for r in top_products(spark.createDataFrame(few, VECTORS), F.col("vec_id") == 0).collect()} == {(0, 1, 2, 3.0), (0, 2, 1, 2.0)}

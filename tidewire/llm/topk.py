@@ -59,14 +59,24 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return at[np.lexsort([ids[at], -scores[at]])][:k]
 
 
-def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding", ring_rows: int = 4096) -> DataFrame:
+def dealt(blocks: DataFrame, asked: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``chunk``: the queries of a block are dealt to chunks
+    of about ``most``, and its vectors go to each of them."""
+    chunks = F.broadcast(asked.groupBy("block").agg(F.ceil(F.count("*") / F.lit(most)).cast("int").alias("chunks")).checkpoint())
+    vectors = blocks.join(chunks, "block").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    queries = asked.join(chunks, "block").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int"))
+    return vectors.drop("chunks"), queries.drop("chunks")
+
+
+def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding", ring_rows: int = 4096, query_rows: int = 16384) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row that is a query, the k
     other rows with the largest inner products, ties to the smaller id.
 
     Rows whose id or vector is null, and vectors with null or non-finite
     components, take no part.  Vectors shorter than the longest count as filled
     up with zeros.  Ids should be unique; rows with the query's id are never
-    among its results.
+    among its results.  A task compares about ``ring_rows`` vectors with about
+    ``query_rows`` queries, however many there are.
     """
     spark = vectors.sparkSession
     checkpoint_dir(spark)
@@ -150,7 +160,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
         return pa.table({"query_id": join(query, np.int64), "vec_id": join(found, np.int64), "score": join(score, float)})
 
     def searched(asked: DataFrame) -> DataFrame:
-        return blocks.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(search, "query_id long, vec_id long, score double")
+        held, asked = dealt(blocks, asked, query_rows)
+        return held.groupBy("block", "chunk").cogroup(asked.groupBy("block", "chunk")).applyInArrow(search, "query_id long, vec_id long, score double")
 
     ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
     best = lambda found: found.select("query_id", ranked, "vec_id", "score").filter(F.col("rank") <= k)
