@@ -43,5 +43,23 @@ def test_fill_uses_few_bins():
     assert len(fill([60] * 10, 100)) == 10 and len(fill([34, 33, 33, 66, 34], 100)) == 2
 
 
+def test_each_bin_is_as_full_as_can_be():
+    """Against all subsets of what is left beside the longest item."""
+    rng = random.Random(9)
+    for _ in range(60):
+        room, lengths = 40, [rng.randrange(1, 41) for _ in range(rng.randrange(1, 11))]
+        left = sorted(lengths)
+        for items in fill(lengths, room):
+            first = left.pop()
+            sums = {0}
+            for n in left:
+                sums |= {s + n for s in sums}
+            own = [lengths[i] for i in items]
+            assert max(own) == first and sum(own) == first + max(s for s in sums if first + s <= room)
+            own.remove(first)
+            for n in own:
+                left.remove(n)
+
+
 def test_empty_table(spark):
     assert pack_documents(frame(spark, [])).count() == 0

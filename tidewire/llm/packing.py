@@ -139,19 +139,19 @@ def fill(lengths: list[int], room: int) -> list[list[int]]:
     sizes, bins = sorted(left, reverse=True), []
     while sizes:
         chosen, free = [left[sizes[0]].pop()], room - sizes[0]
-        reach, steps = 1, []
+        reach, steps, within = 1, [], (1 << (free + 1)) - 1
         for n in sizes:
             if n > free:
                 continue
             for _ in range(min(len(left[n]), free // n)):
                 steps.append((n, reach))
-                grown = reach | reach << n
+                grown = (reach | reach << n) & within
                 if grown == reach:
                     break
                 reach = grown
             if reach >> free & 1:
                 break
-        best = (reach & ((1 << (free + 1)) - 1)).bit_length() - 1
+        best = reach.bit_length() - 1
         for n, before in reversed(steps):
             if not before >> best & 1:
                 chosen.append(left[n].pop())
