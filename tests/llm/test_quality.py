@@ -38,5 +38,15 @@ def test_thresholds_follow_language_and_source(spark):
     assert all(got[r[0]] for r in rows if r[0] != 2000) and not got[2000]
 
 
+def test_verdicts_do_not_turn_with_one_more_text(spark):
+    """Sources of code with 199, 200 and 201 texts, beside much more prose."""
+    rng = random.Random(2)
+    text = lambda mark: " ".join(f"w{rng.randrange(9999)}{mark if i % 2 else ''}" for i in range(80))
+    rows = [(i, text(""), "en", "prose", 0) for i in range(2000)]
+    for n in (199, 200, 201):
+        rows += [(10000 * n + i, text("#"), "en", f"code {n}", 0) for i in range(n)]
+    assert judge_quality(frame(spark, rows)).filter("not kept").count() == 0
+
+
 def test_empty_table(spark):
     assert judge_quality(frame(spark, [], DOCS)).count() == 0

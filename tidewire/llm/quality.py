@@ -3,9 +3,9 @@
 A text is measured by a few ratios.  For each ratio, the spread over the texts
 of one language and source comes from quantile sketches, and a text is turned
 away if it lies far outside.  So a source of short product notes and one of
-long reports are each held against their own kind.  Sketches of one language
-are merged for sources that have too few texts of it, and those of all
-languages for rare languages.
+long reports are each held against their own kind.  The fewer texts a source
+has of a language, the more its thresholds lean on those of the whole language,
+and those of a rare language on those of all texts.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.llm.words import hash_spans, in_pieces, mix, one_array, window_hashes, words_of
@@ -80,7 +80,7 @@ def measured(docs: DataFrame, text_col: str, others: dict[str, str]) -> DataFram
     return plain.mapInArrow(work, schema)
 
 
-def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source", spreads: float = 4.0, least: int = 200) -> DataFrame:
+def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source", spreads: float = 4.0, prior_texts: float = 20.0) -> DataFrame:
     """(doc_id, lang, source, measures, base_failed, kept) for every row.
 
     ``base_failed`` holds for texts of under 50 words and for those where more
@@ -88,8 +88,9 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     a text is kept if none of its ratios lies more than ``spreads`` times the
     middle half's width, or the fixed allowance in RATIOS if that is larger,
     above the upper quartile of its language and source, or below the lower
-    one.  A group needs ``least`` texts for quartiles of its own; smaller ones
-    take their language's, or else those of all texts.
+    one.  Quartiles of a group are averaged with those of the wider one, which
+    weigh as much as ``prior_texts`` texts: the language for a source, all
+    texts for a language.  So thresholds move little with each new text.
 
     Null and empty texts have no words and fail.  Null languages and sources
     are groups like others.  Repeated rows come back as often as they came.
@@ -101,16 +102,21 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     values = rows.filter("not base_failed").select("lang", "source", *[F.try_divide(*r).alias(n) for n, r in zip(names, RATIOS)])
     sketches = values.groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(n).alias(n) for n in names])
 
+    ends = {f"{n}_{k}": F.kll_sketch_get_quantile_double(n, F.lit(q)) for n in names for k, q in (("low", 0.25), ("high", 0.75))}
+
     def quartiles(by: list[str], mark: str) -> DataFrame:
-        merged = sketches.groupBy(*by).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(n).alias(n) for n in names]).filter(F.col("n") >= (least if by else 1))
-        ends = [F.kll_sketch_get_quantile_double(n, F.lit(q)).alias(f"{n}_{k}") for n in names for k, q in (("low", 0.25), ("high", 0.75))]
-        return merged.select(*[F.col(b).alias(f"{mark}_{b}") for b in by], F.struct(*ends).alias(mark))
+        merged = sketches.groupBy(*by).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(n).alias(n) for n in names]).filter("n > 0")
+        return merged.select(*[F.col(b).alias(f"{mark}_{b}") for b in by], F.struct("n", *[q.alias(e) for e, q in ends.items()]).alias(mark))
+
+    def leaning(end: str, group: str, wider: Column) -> Column:
+        n = F.col(f"{group}.n")
+        return F.coalesce((n * F.col(f"{group}.{end}") + prior_texts * wider) / (n + prior_texts), wider)
 
     # One row for each language and source that occurs, with the quartiles it uses.
     groups = rows.select("lang", "source").distinct()
     own, lang, all_ = quartiles(["lang", "source"], "own"), quartiles(["lang"], "wider"), quartiles([], "widest")
     groups = groups.join(own, F.expr("lang <=> own_lang and source <=> own_source"), "left").join(lang, F.expr("lang <=> wider_lang"), "left").join(all_, F.lit(True), "left")
-    groups = groups.select(F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), F.coalesce("own", "wider", "widest").alias("q"))
+    groups = groups.select(F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), F.struct(*[leaning(e, "own", leaning(e, "wider", F.col(f"widest.{e}"))).alias(e) for e in ends]).alias("q"))
 
     outside = []
     for n, (ratio, allowed) in zip(names, RATIOS.items()):
