@@ -56,6 +56,32 @@ def test_held_out_layouts(labeller):
     assert right / n > 0.99
 
 
+STORY = "".join(f"<p>{' '.join(WORDS[i:] + WORDS)}.</p>" for i in range(5))
+SIDE = '<div class="sidebar"><ul><li><a href="/">Home page</a></li><li><a href="/n">News</a></li></ul></div>'
+COMMENTS = '<div id="comments"><div class="comment"><p>I liked it a lot.</p></div></div>'
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f'<html class="no-js sidebar"><body class="has-sidebar"><header><p>Site</p></header><article>{STORY}</article>{SIDE}{COMMENTS}</body></html>',
+        f'<html><body class="right-sidebar comments-open"><div class="content">{STORY}</div>{SIDE}{COMMENTS}</body></html>',
+        f'<html><body><a href="#c">Skip</a><div class="has-sidebar comments-open"><article>{STORY}</article>{SIDE}{COMMENTS}</div></body></html>',
+        f'<html><body><div class="layout has-sidebar">{STORY}{SIDE}{COMMENTS}</div><footer>Foot text</footer></body></html>',
+        STORY,
+    ],
+)
+def test_articles_in_frames_named_for_other_parts(labeller, html):
+    page = blocks(html)
+    own = labeller.label([vectors(page)])[0]
+    assert [b[0] for b, k in zip(page, own) if k] == [b[0] for b in blocks(STORY)]
+
+
+@pytest.mark.parametrize("html", [" ".join(WORDS), f"<p>{' '.join(WORDS)}</p>", "<p>Hello there.</p>", "one line\nand another"])
+def test_pages_of_nothing_but_text(labeller, html):
+    assert labeller.label([vectors(blocks(html))])[0].all()
+
+
 def test_pages(spark, labeller):
     rows = [(1, "u", PAGE, "old"), (2, None, None, None), (3, "u", "", None), (1, "u", PAGE, None), (4, "u", "<article>" + "<p>One more line of the story.</p>" * 3000 + "</article>", None)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string, text string")

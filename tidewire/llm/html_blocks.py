@@ -31,10 +31,25 @@ _NAMED = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
-def _names(tag: str, more: str) -> tuple[str, ...]:
-    """An element's tag and the words of its class, id and role."""
-    found = [w.lower() for m in _NAMED.findall(more) for w in _WORD.findall(" ".join(m))] if more else []
-    return (f"<{tag}>", *found)
+#: An element with more than this share of a page's text is a frame of the page.
+_FRAME = 0.9
+
+
+class _Element:
+    """An open element: its tag, the words of its class, id and role, and how
+    much text it holds."""
+
+    def __init__(self, tag: str, more: str):
+        self.tag, self.held = tag, 0
+        # What a page's outermost elements are called says nothing of one block.
+        named = more and tag not in ("html", "body")
+        self.words = [w.lower() for m in _NAMED.findall(more) for w in _WORD.findall(" ".join(m))] if named else []
+
+    def names(self, total: int) -> list[str]:
+        """The tag and the words, which get a mark if this frames the page: a
+        frame named for its sidebar isn't one."""
+        mark = "~" if self.held > _FRAME * total else ""
+        return [f"<{self.tag}>", *[mark + w for w in self.words]]
 
 
 def blocks(html: str | None) -> list[tuple[str, tuple[str, ...], int]]:
@@ -53,7 +68,9 @@ def blocks(html: str | None) -> list[tuple[str, tuple[str, ...], int]]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            out.append((text, tuple(n for _, names in stack for n in names), linked))
+            out.append((text, tuple(stack), linked))
+            for element in stack:
+                element.held += len(text)
         parts.clear()
         linked = 0
 
@@ -63,11 +80,11 @@ def blocks(html: str | None) -> list[tuple[str, tuple[str, ...], int]]:
         begun = (m["raw"] or m["name"] or "").lower()
         if in_head and (text and text.strip() or begun == "body" or begun and not m["end"] and begun not in _IN_HEAD):
             in_head = False
-            stack = [x for x in stack if x[0] != "head"]
+            stack = [x for x in stack if x.tag != "head"]
         if text:
             if not in_head:
                 parts.append(text)
-                if any(tag == "a" for tag, _ in stack):
+                if any(x.tag == "a" for x in stack):
                     linked += len(text.strip())
             continue
         tag = (m["name"] or "").lower()
@@ -82,18 +99,19 @@ def blocks(html: str | None) -> list[tuple[str, tuple[str, ...], int]]:
         elif tag not in INLINE:
             close()
         if m["end"]:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
             if at is not None:
                 del stack[at:]
         elif tag not in VOID and not m["more"].endswith("/"):
             if tag not in INLINE:
                 # A new block ends an open paragraph, and an item ends the one before.
                 for i in range(len(stack) - 1, -1, -1):
-                    if stack[i][0] == "p" or tag in _ENDS_SAME and stack[i][0] == tag:
+                    if stack[i].tag == "p" or tag in _ENDS_SAME and stack[i].tag == tag:
                         del stack[i:]
                         break
-                    if stack[i][0] not in INLINE:
+                    if stack[i].tag not in INLINE:
                         break
-            stack.append((tag, _names(tag, m["more"])))
+            stack.append(_Element(tag, m["more"]))
     close()
-    return out
+    total = sum(len(text) for text, _, _ in out)
+    return [(text, tuple(n for x in around for n in x.names(total)), linked) for text, around, linked in out]

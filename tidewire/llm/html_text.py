@@ -166,6 +166,9 @@ def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 #: opening tags; {} takes one of the words that such parts are named by.
 _ARTICLE = ["<article>", "<main>", "<main><article>", '<div class="content">', '<div id="content"><article>', '<div class="post-body">', '<div class="article-body">', '<section class="entry-content">', '<div class="main-text story">', '<article class="post">']
 _PAGE = ["", '<div class="page">', '<div id="wrapper"><div class="container">', '<div class="site">']
+#: Frames named for the parts that they hold beside the article.
+_NAMED_FRAME = ['<div class="{}">', '<div id="page" class="layout {}">', '<div id="wrapper" class="{}"><div class="container">', '<main class="{}">']
+_HOLDS = "has-sidebar no-sidebar right-sidebar sidebar-left with-comments comments-open comments-closed has-header-menu footer-widgets sticky-header has-ads no-ads with-banner menu-open cookie-notice-shown single-post form-page".split()
 _AROUND = {
     "nav": ["<nav><ul>", '<div class="menu"><ul>', '<ul class="navigation">', '<div id="navbar"><ul>', '<nav class="breadcrumbs">', '<div class="pagination">'],
     "line": ['<div class="ad">', '<div class="ads banner">', '<div class="advert">', '<div class="advertisement">', '<aside>', '<aside class="sidebar">', '<div class="sidebar">', '<div id="sidebar"><div class="widget">', '<div class="cookie-notice">', '<div class="cookie-banner">', '<div class="notice">', '<div class="consent">', '<div id="gdpr">', '<div class="alert">', '<div class="newsletter">', '<div class="related">', '<div class="share social">', '<div class="promo sponsored">', '<div class="popup modal">', '<section class="recommended">'],
@@ -198,11 +201,21 @@ def compose(rng: random.Random, words: list[str]) -> tuple[str, list[bool]]:
         html.append(opening + "".join(inner) + closing)
         labels.extend([False] * len(inner))
 
-    html.append("<html><body>" + rng.choice(_PAGE))
+    if rng.random() < 0.1:  # nothing but text, with or without paragraphs
+        n = rng.choice([1, 1, 2, 5, 12])
+        tag = rng.choice(["p", "p", "div", "pre"]) if n > 1 or rng.random() < 0.6 else ""
+        texts = [say(rng.choice([2, 5, 10, 30, 60, 120])) for _ in range(n)]
+        return rng.choice(["", "<html><body>"]) + "".join(f"<{tag}>{t}</{tag}>" if tag else t for t in texts), [True] * n
+
+    html.append("<html><body>")
+    if rng.random() < 0.3:
+        html.append(rng.choice(_NAMED_FRAME).format(" ".join(rng.sample(_HOLDS, rng.randint(1, 3)))))
+    else:
+        html.append(rng.choice(_PAGE))
     for kind in ("header", "nav", "line", "line"):
         if rng.random() < 0.6:
             part(kind)
-    html.append(rng.choice(_ARTICLE))
+    html.append(rng.choice(_ARTICLE) if rng.random() < 0.9 else "")
     for k in range(rng.randint(1, 14)):
         tag = "h1" if not k and rng.random() < 0.8 else rng.choice(["p"] * 8 + ["h2", "li", "blockquote", "pre", "td", "div"])
         html.append(f"<{tag}>{say(rng.choice([1, 2, 5, 10, 30, 60, 120]))}</{tag}>")
