@@ -19,15 +19,28 @@ from tidewire.llm.simhash import near_duplicate_groups
 from tidewire.session import scratch_dir, ship_package
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Documents with columns named c0, c1, ..., so that no column of the
+    caller meets one that a stage adds; and each column's new name."""
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def _named(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Numbered columns under their own names again."""
+    return docs.select(*[F.col(c).alias(name) for name, c in names.items()])
+
+
 def with_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose language can be told.
 
     Rows are told apart by what the language is told from, since ids may be
     null or repeat.
     """
-    known_by = docs.withColumn("_evidence", F.struct(F.sha2("text", 256).alias("digest"), "lang", "source"))
-    unknown = identify_languages(known_by, "_evidence").filter("not kept").select(F.col("doc_id").alias("_evidence")).distinct()
-    return known_by.join(unknown, "_evidence", "left_anti").select(*docs.columns)
+    rows, c = _numbered(docs)
+    rows = rows.withColumn("evidence", F.struct(F.sha2(c["text"], 256).alias("digest"), c["lang"], c["source"]))
+    unknown = identify_languages(rows, "evidence", c["text"], c["lang"], c["source"]).filter("not kept").select(F.col("doc_id").alias("evidence")).distinct()
+    return _named(rows.join(unknown, "evidence", "left_anti"), c)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -36,20 +49,24 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str)
     Equal texts share a group whatever their ids, so groups are found by text.
     A null id comes after all others.
     """
-    by_text = docs.withColumn("_text", F.xxhash64("text"))
-    groups = near_duplicate_groups(by_text, "_text").select(F.col("doc_id").alias("_text"), "component_id").distinct()
-    first = F.min(F.struct(F.isnull("doc_id").alias("_last"), F.col("doc_id").alias("_id"), F.struct(*docs.columns).alias("row")))
-    return by_text.join(groups, "_text").groupBy("component_id").agg(first.alias("first")).select("first.row.*")
+    rows, c = _numbered(docs)
+    rows = rows.withColumn("digest", F.xxhash64(c["text"]))
+    groups = near_duplicate_groups(rows, "digest", c["text"]).select(F.col("doc_id").alias("digest"), "component_id").distinct()
+    order = F.struct(F.isnull(c["doc_id"]), c["doc_id"], "digest", c["lang"], c["source"])
+    first = rows.join(groups, "digest").groupBy("component_id").agg(F.min_by(F.struct(*c.values()), order).alias("first"))
+    return _named(first.select("first.*"), c)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without the passages of 35 words or more that occur twice."""
-    return remove_repeated_passages(docs).select(*docs.columns).withColumn("n_chars", F.char_length("text").cast("long"))
+    rows, c = _numbered(docs)
+    return _named(remove_repeated_passages(rows, c["doc_id"], c["text"]), c).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as often as the mix by source weights takes them."""
-    return mix_sources(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    rows, c = _numbered(docs)
+    return _named(mix_sources(rows, c["doc_id"], c["text"], c["source"]), c).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
