@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm import chat, html_text, languages, mixing, packing, quality, repeats, simhash, token_counts, topk
+from tidewire.llm import chat, collocations, exact_copies, html_text, languages, mixing, packing, prefix_trie, quality, repeats, simhash, token_counts, topk
 from tidewire.llm.words import GAP
 from tidewire.session import ship_package
 
@@ -81,3 +81,19 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = html_text.extract_text(_table(spark, base_dir, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words keep together most."""
+    return collocations.mine_collocations(_table(spark, base_dir, "documents"))
+
+
+def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact copies among all documents, white space aside, and which row stays."""
+    return exact_copies.exact_copies(_table(spark, base_dir, "documents"))
+
+
+def shared_beginnings(conversations: DataFrame) -> DataFrame:
+    """The tree of what conversations have in common from their first turn on."""
+    ship_package(conversations.sparkSession)
+    return prefix_trie.prefix_trie(conversations).withColumnRenamed("saved_bytes", "saved_tokens")

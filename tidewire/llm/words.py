@@ -81,7 +81,11 @@ def in_pieces(batches, text_at: int, mb: float = 4.0):
 
 def words_of(column) -> Words:
     """All words of a string column; a null text has none."""
-    data, offsets = bytes_of(column)
+    return words_in(*bytes_of(column))
+
+
+def words_in(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """All words of texts given by their bytes."""
     word = ~_IS_GAP[data]
     cut = np.zeros(len(data) + 1, dtype=bool)  # where a text begins or ends
     cut[offsets] = True
