@@ -27,7 +27,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewire.llm.words import Words, bytes_of, hash_spans, in_pieces, mix, one_array, window_hashes, words_in
+from tidewire.llm.sieve import Sieve, sieve_of
+from tidewire.llm.words import Words, bytes_of, hash_spans, in_pieces, mix, words_in
 from tidewire.session import checkpoint_dir
 
 #: A-Z become a-z, and every mark that ends a piece of text a line feed.
@@ -36,6 +37,9 @@ _PLAIN[65:91] += 32
 _PLAIN[list(b".,;:!?\n\v\f\r")] = 10
 
 
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
 class MisraGries:
     """Counters of the most frequent keys of a stream, in bounded memory.
 
@@ -81,16 +85,25 @@ class _Phrases:
         self.languages = pc.fill_null(languages, "und").dictionary_encode()
         known = np.array([zlib.crc32(x.encode()) for x in self.languages.dictionary.to_pylist()], np.uint64)
         self.language = self.languages.indices.to_numpy()[w.doc]
-        self.salt = mix(known + np.uint64(1))[self.language]
+        salt = mix(known + np.uint64(1))[self.language]
         self.hashes = hash_spans(w.data, w.start, w.length)
+        self.first = mix(self.hashes ^ salt)
         piece = np.searchsorted(np.flatnonzero(w.data == 10), w.start)
-        self.unit = np.cumsum(np.append(False, (w.doc[1:] != w.doc[:-1]) | (piece[1:] != piece[:-1])))[: len(w.doc)]
-
-    def keys(self, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """First word and hash, by language, of every sequence of k words."""
-        n = max(0, len(self.unit) - k + 1)
-        at = np.flatnonzero(self.unit[:n] == self.unit[k - 1 :][:n])
-        return at, mix(window_hashes(self.hashes, k)[at] ^ self.salt[at]).view(np.int64)
+        new = (w.doc[1:] != w.doc[:-1]) | (piece[1:] != piece[:-1])
+        self.unit = np.cumsum(np.append(False, new)[: len(w.doc)], dtype=np.int32)
+
+    def single(self) -> tuple[np.ndarray, np.ndarray]:
+        """Place and hash of every word, by language."""
+        return np.arange(len(self.first)), self.first
+
+    def longer(self, at: np.ndarray, h: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and hash of the sequences of k words that begin with given
+        ones of k - 1."""
+        there = np.flatnonzero(self.unit[at] == self.unit[np.minimum(at + (k - 1), len(self.unit) - 1)])
+        if len(there) and at[there[-1]] + k > len(self.unit):
+            there = there[at[there] + k <= len(self.unit)]
+        at = at[there]
+        return at, mix(h[there] * _ODD ^ self.hashes[at + (k - 1)])
 
     def spelled(self, at: np.ndarray, k: np.ndarray) -> pa.Array:
         """The words of sequences, joined by single blanks."""
@@ -111,69 +124,53 @@ def joined(w: Words, first: np.ndarray, k: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(out.tobytes())]).cast(pa.string())
 
 
-class Sieve:
-    """A set of hashes as one bit each; it may hold others by chance."""
-
-    def __init__(self, bits: np.ndarray):
-        self.bits, self.mask = bits, len(bits) * 8 - 1
-
-    def holds(self, keys: np.ndarray) -> np.ndarray:
-        at = keys & self.mask
-        return (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-
-
 #: A partition's share of all word sequences, at most and on average.
 _MASS = 50_000_000
-#: The fewest and most bits of a sieve, as powers of two: 128 KB to 32 MB.
-_FEWEST, _MOST = 20, 28
-
-
-def sieve_of(keys: DataFrame) -> Sieve:
-    """A sieve of the column h, put together from blocks of 4 KB."""
-    n = min(_MOST, max(_FEWEST, (16 * keys.count()).bit_length()))
-    place = keys.select(F.col("h").bitwiseAND(F.lit((1 << n) - 1)).alias("place"))
-    blocks = place.groupBy(F.shiftright("place", 15).alias("block")).agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(F.lit(32767))).alias("bits"))
-    bits = np.zeros(1 << (n - 3), np.uint8)
-    for r in blocks.toLocalIterator():
-        bits[r.block * 4096 : (r.block + 1) * 4096] = np.frombuffer(r.bits, np.uint8)
-    return Sieve(bits)
-
-
 def _survivors(texts: DataFrame, size: int, lengths: range, least: int, pairs: Sieve | None = None) -> DataFrame:
     """(h) of every sequence that can be frequent, and of few others.  size: bytes
     of all texts; every other one begins a word at most."""
     parts = size // 2 * len(lengths) // _MASS + 1
     room = size // 2 * len(lengths) // parts // least + 1
     sieve = texts.sparkSession.sparkContext.broadcast(pairs)
+    ends = np.linspace(-(2.0**63), 2.0**63, parts + 1)[1:-1].astype(np.int64)
 
     def count(batches):
+        """For each batch of texts, one row of keys and counts for each partition."""
         for batch in in_pieces(batches, 0, 8):
-            p, found = _Phrases(batch.column(0), batch.column(1)), []
-            if sieve.value:
-                first, keys = p.keys(2)
-                likely = np.zeros(len(p.unit) + 1, bool)
-                likely[first] = sieve.value.holds(keys)
-            for k in lengths:
-                at, keys = p.keys(k)
+            p = _Phrases(batch.column(0), batch.column(1))
+            at, h = p.single()
+            found = [h] if 1 in lengths else []
+            for k in range(2, lengths[-1] + 1):
+                at, h = p.longer(at, h, k)
+                if sieve.value and k == 2:
+                    likely = np.zeros(len(p.unit), bool)
+                    likely[at] = sieve.value.holds(h.view(np.int64))
                 if sieve.value:
-                    keys = keys[np.logical_and.reduce([likely[at + j] for j in range(k - 1)])]
-                found.append(keys)
-            keys, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int32))], names=["h", "n"])
+                    stay = likely[at + (k - 2)]
+                    at, h = at[stay], h[stay]
+                if k in lengths:
+                    found.append(h)
+            keys, n = np.unique(np.concatenate(found).view(np.int64), return_counts=True)
+            cuts = [0, *np.searchsorted(keys, ends).tolist(), len(keys)]
+            rows = [(keys[i:j].tobytes(), n[i:j].astype(np.int32).tobytes()) for i, j in zip(cuts, cuts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary())], names=["part", "keys", "counts"])
 
     def summarise(batches):
-        summary, waiting, rows = MisraGries(least, room), [], 0
+        summary, waiting = MisraGries(least, room), []
+
+        def merge():
+            summary.merge(np.frombuffer(b"".join(k for k, _ in waiting), np.int64), np.frombuffer(b"".join(n for _, n in waiting), np.int32).astype(np.int64))
+            waiting.clear()
+
         for batch in batches:
-            waiting.append((batch.column(0).to_numpy(), batch.column(1).to_numpy().astype(np.int64)))
-            rows += batch.num_rows
-            if rows > 1_000_000:
-                summary.merge(*map(np.concatenate, zip(*waiting)))
-                waiting, rows = [], 0
-        if waiting:
-            summary.merge(*map(np.concatenate, zip(*waiting)))
+            for row in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                waiting.append(row)
+                if sum(len(k) for k, _ in waiting) > 16_000_000:
+                    merge()
+        merge()
         yield pa.RecordBatch.from_arrays([pa.array(summary.frequent())], names=["h"])
 
-    return texts.mapInArrow(count, "h long, n int").repartition(parts, "h").mapInArrow(summarise, "h long").checkpoint()
+    return texts.mapInArrow(count, "part int, keys binary, counts binary").repartitionById(parts, "part").mapInArrow(summarise, "h long").checkpoint()
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 5, least: int = 100) -> DataFrame:
@@ -194,13 +191,17 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
             p = _Phrases(batch.column(0), batch.column(1))
             own, every = np.unique(p.language, return_counts=True)
             first, size, n = [], [], []
+            at, h = p.single()
             for k in range(1, longest + 1):
-                at, keys = p.keys(k)
-                there = sieve.value.holds(keys)
-                _, once, often = np.unique(keys[there], return_index=True, return_counts=True)
+                if k > 1:
+                    at, h = p.longer(at, h, k)
+                there = sieve.value.holds(h.view(np.int64))
+                _, once, often = np.unique(h[there], return_index=True, return_counts=True)
                 first.append(at[there][once])
                 size.append(np.full(len(once), k))
                 n.append(often)
+                if k > 1:  # what is rare doesn't begin anything frequent
+                    at, h = at[there], h[there]
             first = np.concatenate(first)
             names = p.languages.dictionary.take(pa.array(np.concatenate([own, p.language[first]])))
             phrases = pa.concat_arrays([pa.array([""] * len(own), pa.string()), p.spelled(first, np.concatenate(size))])

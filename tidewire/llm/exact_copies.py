@@ -9,21 +9,54 @@ deliveries' groups looked up and the texts compared byte by byte.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.llm.fuse_filter import FuseFilter, fuse_filter
+from tidewire.llm.sieve import Sieve, sieve_of
+from tidewire.llm.words import IS_GAP, bytes_of, in_pieces
 from tidewire.session import checkpoint_dir
 
 #: Digests that share a filter's shard, over all deliveries.
 _SHARD = 500_000
 
 
-def squeezed(text: Column) -> Column:
-    """A text without white space; null counts as empty."""
-    return F.translate(F.coalesce(text, F.lit("")), " \t\n\v\f\r", "")
+def squeezed(column) -> tuple[pa.Array, np.ndarray]:
+    """Texts without white space, and the code points of the texts as they were;
+    null counts as empty."""
+    data, offsets = bytes_of(column)
+    stay = ~IS_GAP[data]
+    sums = np.concatenate([[0], np.cumsum(stay)])
+    begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    own = [None, pa.py_buffer(sums[offsets].astype(np.int64).tobytes()), pa.py_buffer(data[stay].tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, own), np.diff(begins[offsets])
+
+
+def digests(texts: DataFrame, among: Sieve | None = None) -> DataFrame:
+    """(id, delivery, chars, digest, key) from (text, id, delivery), key being the
+    digest's first eight bytes.  If a sieve is
+    given, (delivery, digest, text) of those whose digest it holds, the text
+    without white space."""
+    sieve = texts.sparkSession.sparkContext.broadcast(among)
+
+    def work(batches):
+        for batch in in_pieces(batches, 0):
+            text, chars = squeezed(batch.column(0))
+            found = [hashlib.sha256(t.as_buffer()).digest() for t in text]
+            keys = np.frombuffer(b"".join(d[:8] for d in found), np.int64)
+            delivery = batch.column(2)
+            if not sieve.value:
+                yield pa.RecordBatch.from_arrays([batch.column(1), delivery, pa.array(chars), pa.array(found, pa.binary()), pa.array(keys)], names=["id", "delivery", "chars", "digest", "key"])
+                continue
+            at = pa.array(np.flatnonzero(sieve.value.holds(keys)))
+            yield pa.RecordBatch.from_arrays([delivery.take(at), pa.array(found, pa.binary()).take(at), text.take(at).cast(pa.string())], names=["delivery", "digest", "text"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(work, "delivery long, digest binary, text string" if among else f"id {kind}, delivery long, chars long, digest binary, key long")
 
 
 def _build(table: pa.Table) -> pa.Table:
@@ -72,16 +105,16 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     own columns give; without it, rows are dealt to four by their ids.
     """
     checkpoint_dir(docs.sparkSession)
-    doc_id, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
+    doc_id = F.col(f"`{id_col}`")
     delivery = F.pmod(F.xxhash64(doc_id), F.lit(4)) if delivery is None else delivery
-    plain = docs.select(doc_id.alias("id"), F.coalesce(F.char_length(text), F.lit(0)).alias("chars"), squeezed(text).alias("text"), delivery.cast("long").alias("delivery"))
-    plain = plain.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    rows = plain.select("id", "chars", "digest", "delivery", F.monotonically_increasing_id().alias("row")).checkpoint()
+    texts = docs.select(F.col(f"`{text_col}`").alias("text"), doc_id.alias("id"), delivery.cast("long").alias("delivery"))
+    rows = digests(texts).withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
     first = F.min(F.struct(-F.col("chars"), F.isnull("id"), "id", "row"))
-    groups = rows.groupBy("digest", "delivery").agg(F.count("*").alias("n"), first.alias("first")).withColumn("key", F.xxhash64("digest")).checkpoint()
-    buckets = groups.join(known_earlier(groups).distinct(), "key", "left_semi").groupBy("digest").agg(F.count("*").alias("deliveries")).filter("deliveries > 1").select("digest").checkpoint()
-    homes = same_bytes(plain.select("digest", "delivery", "text").join(buckets, "digest"))
+    groups = rows.groupBy("digest", "delivery", "key").agg(F.count("*").alias("n"), first.alias("first")).checkpoint()
+    positive = groups.join(known_earlier(groups).distinct(), "key", "left_semi")
+    buckets = positive.groupBy("digest", "key").agg(F.count("*").alias("deliveries")).filter("deliveries > 1").checkpoint()
+    homes = same_bytes(digests(texts, sieve_of(buckets.select(F.col("key").alias("h"))))).join(buckets, "digest", "left_semi")
 
     at_home = groups.join(homes, ["digest", "delivery"], "left").select("digest", "delivery", F.coalesce("home", "delivery").alias("home"), "n", "first").checkpoint()
     whole = at_home.groupBy("digest", "home").agg(F.sum("n").alias("group_size"), F.min("first").alias("first"))

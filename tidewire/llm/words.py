@@ -21,8 +21,8 @@ WORD = "[^\\x20\\x09-\\x0D]+"
 #: What separates them.
 GAP = "[\\x20\\x09-\\x0D]+"
 
-_IS_GAP = np.zeros(256, dtype=bool)
-_IS_GAP[[9, 10, 11, 12, 13, 32]] = True
+IS_GAP = np.zeros(256, dtype=bool)
+IS_GAP[[9, 10, 11, 12, 13, 32]] = True
 _LOW_BYTES = np.array([(1 << (8 * k)) - 1 for k in range(8)] + [2**64 - 1], dtype=np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -86,7 +86,7 @@ def words_of(column) -> Words:
 
 def words_in(data: np.ndarray, offsets: np.ndarray) -> Words:
     """All words of texts given by their bytes."""
-    word = ~_IS_GAP[data]
+    word = ~IS_GAP[data]
     cut = np.zeros(len(data) + 1, dtype=bool)  # where a text begins or ends
     cut[offsets] = True
     start = np.flatnonzero(word & (cut[:-1] | np.append(True, ~word[:-1])[: len(word)]))
