@@ -7,9 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from tidewire.plans.relay_jobs import live_relay_by_count, live_relay_timing
+
 from tidewire.schema import MESSAGES
 from tidewire.sources.topics import publish, read_published
 from tidewire.streaming.live_relay import start_live_relay
@@ -48,3 +52,37 @@ def test_burst_then_silence(spark, scratch):
     assert records == [b"a", b"b", b"c"]
     beats = read_published(spark, topics, "relay_heartbeats").filter(F.col("payload") == F.lit(b"dummy")).count()
     assert beats >= len(counts)
+
+
+def _stored(spark, base, name, first, counts):
+    """Made-up messages, so many per subscription, as one more file of a table."""
+    now = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
+    rows = [(f"{s}-{first + i}", s, f"in-{s}", None, now, now, None, b"dummy" if i % 3 == 2 else b"text", None) for s, n in counts.items() for i in range(n)]
+    spark.createDataFrame(rows, MESSAGES).coalesce(1).write.mode("append").parquet(f"{base}/{name}.parquet")
+
+
+def test_panes_close_by_the_clock_and_a_second_run_goes_on(spark, scratch):
+    _stored(spark, scratch, "topic_messages", 0, {"a": 1, "b": 7, "c": 30})
+    got = {r.subscription: r for r in live_relay_timing(spark, scratch, 2, scratch + "/out").collect()}
+    assert {s: (r.n_rows, r.records) for s, r in got.items()} == {"a": (1, 1), "b": (7, 5), "c": (30, 20)}
+    assert got["a"].signals == 1
+    _stored(spark, scratch, "topic_messages", 100, {"a": 1, "d": 2})
+    again = {r.subscription: r for r in live_relay_timing(spark, scratch, 2, scratch + "/out").collect()}
+    assert {s: (r.n_rows, r.records) for s, r in again.items()} == {"a": (2, 2), "b": (7, 5), "c": (30, 20), "d": (2, 2)}
+    assert again["b"] == got["b"] and again["a"].panes == 2
+    for r in [*got.values(), *again.values()]:
+        assert 1 <= r.panes <= r.n_rows and 2 * r.panes - r.n_rows <= r.signals <= r.panes
+        assert 0 <= r.max_delay_seconds <= 10
+    panes = read_published(spark, scratch + "/out/topics", "relay_panes")
+    assert panes.filter("closed_ts < due_ts").isEmpty()
+    beats = read_published(spark, scratch + "/out/topics", "relay_heartbeats")
+    assert Counter(r.topic for r in beats.collect()) == {f"in-{s}": r.panes for s, r in again.items()}
+
+
+def test_panes_close_at_their_number_of_rows(spark, scratch):
+    _stored(spark, scratch, "busy_messages", 0, {"a": 1, "b": 10, "c": 39})
+    got = {r.subscription: r for r in live_relay_by_count(spark, scratch, 10, 2).collect()}
+    assert {s: (r.n_rows, r.panes, r.full_panes, r.signals) for s, r in got.items()} == {"a": (1, 1, 0, 1), "b": (10, 1, 1, 0), "c": (39, 4, 3, 0)}
+    assert got["b"].max_delay_seconds == 0 and all(0 <= r.max_delay_seconds <= 10 for r in got.values())
+    with pytest.raises(ValueError):
+        live_relay_by_count(spark, scratch, 0)

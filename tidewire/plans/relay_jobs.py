@@ -25,6 +25,7 @@ from tidewire.sources.tables import read_named, read_table, table_path
 from tidewire.sources.topics import publish, read_published
 from tidewire.streaming.forward import start_forward_records
 from tidewire.streaming.incremental import PaneTable
+from tidewire.streaming.live_relay import live_report, run_until_closed, start_live_relay
 from tidewire.streaming.nightly_fleet import NightlyFleetRelay
 from tidewire.streaming.recorded_relay import RecordedRelay, start_recorded_relay
 
@@ -171,6 +172,32 @@ def count_or_time_panes(spark: SparkSession, base_dir: str, pane_rows: int = DEF
     return panes_by_count_or_time(with_registry_panes(rows, registry), F.col("_pane_us"), pane_rows)
 
 
+def _live_relay(spark: SparkSession, base_dir: str, table: str, root: str, pane_seconds: float, pane_rows: int | None) -> DataFrame:
+    """Run the live relay over a table until every row has left its pane."""
+    path = table_path(base_dir, table)
+    inbound = read_table(spark, path, MESSAGES, stream=True)
+    topics = root + "/topics"
+    queries = start_live_relay(spark, topics, None, root + "/checkpoint", pane_seconds, heartbeat_topic=None, pane_rows=pane_rows, inbound=inbound)
+    run_until_closed(spark, queries, topics, read_table(spark, path, MESSAGES).count())
+    return live_report(spark, topics, pane_rows)
+
+
+def live_relay_timing(spark: SparkSession, base_dir: str, pane_seconds: float = DEFAULT_PANE_SECONDS, root: str | None = None) -> DataFrame:
+    """Relay the log live, panes cut by the clock, and report per subscription
+    what was published and how late its panes closed.
+
+    Topic folders and checkpoints go under ``root``; a second call with the same
+    root only relays what the log has gained."""
+    report = _live_relay(spark, base_dir, "topic_messages", root or scratch_dir(spark, "live_relay"), pane_seconds, None)
+    return report.drop("full_panes")
+
+
+def live_relay_by_count(spark: SparkSession, base_dir: str, pane_rows: int = DEFAULT_PANE_ROWS, pane_seconds: float = DEFAULT_PANE_SECONDS, root: str | None = None) -> DataFrame:
+    """Relay the busy subscriptions live; a pane closes after ``pane_rows`` rows
+    or ``pane_seconds``, whichever comes first."""
+    return _live_relay(spark, base_dir, "busy_messages", root or scratch_dir(spark, "live_relay"), pane_seconds, pane_rows)
+
+
 def load_records_table(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Load every message that is a JSON object into a typed table, set the
     others aside, and return the loaded ones."""
