@@ -92,9 +92,12 @@ def start_live_relay(
         writer = stream.writeStream.queryName(f"relay_{name}").foreachBatch(sink)
         return writer.option("checkpointLocation", f"{checkpoint_root}/{name}").trigger(processingTime=trigger).start()
 
-    # A query keeps the settings that its session has when it starts.
-    before = {k: spark.conf.get(k, None) for k in STATE_STORE}
-    for k, v in STATE_STORE.items():
+    # A query keeps the settings that its session has when it starts.  Each state
+    # partition costs time in every micro-batch, so there are no more than cores.
+    most = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    settings = STATE_STORE | {"spark.sql.shuffle.partitions": str(most)}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
         spark.conf.set(k, v)
     try:
         panes = start(live_panes(inbound, pane_seconds, pane_rows), "panes", publish_panes)
