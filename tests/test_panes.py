@@ -82,6 +82,23 @@ def test_dense_chains_are_composed_block_by_block(spark, seconds):
     assert _counts(df, seconds, segment_times=60, segment_buckets=4, fan_in=2) == want
 
 
+@pytest.mark.parametrize("seconds", [60, 600, 86_400])
+def test_panes_longer_than_a_segment_may_be(spark, seconds):
+    """Dense streams beside a sparse one, over several slices and with gaps."""
+    rng = random.Random(5)
+    times = {
+        "steady": [i * 501_003 for i in range(6000)],
+        "random": [rng.randrange(3000 * US) for _ in range(6000)],
+        "bursts": [rng.randrange(5) * 2000 * US + rng.randrange(90 * US) for _ in range(4000)],
+        "sparse": [rng.randrange(9000 * US) for _ in range(30)],
+    }
+    df = _frame(spark, [(k, t) for k, ts in times.items() for t in ts])
+    want = {(k, s): n for k, ts in times.items() for s, n in brute_force(ts, seconds * US).items()}
+    assert _counts(df, seconds, segment_times=50) == want
+    tagged = assign_panes(df, seconds_to_micros(seconds), segment_times=50)
+    assert {(r.subscription, r.s): r["count"] for r in tagged.groupBy("subscription", F.unix_micros("pane_start").alias("s")).count().collect()} == want
+
+
 def test_row_tags_follow_the_laws(spark):
     rng = random.Random(11)
     rows = [("a", rng.randrange(0, 600) * US // 2) for _ in range(400)]

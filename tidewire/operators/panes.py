@@ -22,6 +22,9 @@ The assignment is therefore split so that no task ever holds a whole key:
 5. Each segment is walked once more from its known entry, giving every bucket
    its pane start and the start carried in from the bucket before.
 
+Keys with a bucket that is larger than a segment may be don't take part in this:
+their pane starts are found by joins over all their times (``dense_panes``).
+
 Rows join back to the bucket table on (key, bucket) to get their pane start.
 """
 
@@ -36,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewire.functions.timecols import MICROS_PER_SECOND, micros, micros_to_ts
+from tidewire.operators.dense_panes import SLICE, dense_buckets
 from tidewire.session import checkpoint_dir, ship_package
 
 # Default pane length in seconds.
@@ -43,7 +47,7 @@ DEFAULT_PANE_SECONDS = 5
 
 # Distinct arrival times per segment walked in one pandas call, and the most
 # buckets in one segment.  They bound a task's memory whatever the traffic of
-# the busiest key; only a single bucket (D seconds of one key) is never split.
+# the busiest key and whatever D.
 SEGMENT_TIMES = 1 << 20
 SEGMENT_BUCKETS = 1 << 20
 
@@ -80,7 +84,8 @@ def _times_of(
 
 def _segments(times: DataFrame, ks: list[str], seg_times: int, seg_buckets: int) -> DataFrame:
     """Per non-empty bucket: its segment, and the segment it hands its times to
-    as entry candidates (the next segment, when that one starts right after)."""
+    as entry candidates (the next segment, when that one starts right after).
+    ``dense`` holds for keys with a bucket of more than seg_times times."""
     buckets = times.groupBy(*ks, "d", "b").agg(F.count(F.lit(1)).alias("m"))
     w = Window.partitionBy(*ks, "d").orderBy("b")
     before = F.sum("m").over(w.rowsBetween(Window.unboundedPreceding, -1))
@@ -88,9 +93,10 @@ def _segments(times: DataFrame, ks: list[str], seg_times: int, seg_buckets: int)
         F.floor(F.coalesce(before, F.lit(0)) / F.lit(seg_times))
         + F.floor((F.row_number().over(w) - 1) / F.lit(seg_buckets))
     ).cast("long")
-    buckets = buckets.withColumn("seg", seg)
-    hands = (F.lead("seg").over(w) != F.col("seg")) & (F.lead("b").over(w) == F.col("b") + 1)
-    buckets = buckets.select(*ks, "d", "b", "seg", F.when(hands, F.lead("seg").over(w)).alias("next_seg"))
+    dense = F.max("m").over(Window.partitionBy(*ks, "d")) > seg_times
+    buckets = buckets.withColumn("seg", seg).withColumn("dense", dense)
+    hands = ~F.col("dense") & (F.lead("seg").over(w) != F.col("seg")) & (F.lead("b").over(w) == F.col("b") + 1)
+    buckets = buckets.select(*ks, "d", "b", "seg", "dense", F.when(hands, F.lead("seg").over(w)).alias("next_seg"))
     # a segment needs a map only when it hands its exit to the next segment
     feeds = F.max(F.col("next_seg").isNotNull().cast("int")).over(Window.partitionBy(*ks, "d", "seg")) > 0
     return buckets.withColumn("feeds", feeds)
@@ -292,12 +298,19 @@ def pane_buckets(
     times = _times_of(df, keys, ts_col, pane_us, weight_col)
     segs = _segments(times, ks, segment_times, segment_buckets)
     g_seg = [*ks, "d", "seg"]
+    slice_ = F.floor(F.col("t") / F.lit(SLICE)).cast("long")
     data = (
         times.join(segs, [*ks, "d", "b"])
-        .select(*ks, "d", "seg", "next_seg", "feeds", "t", "n")
+        .select(*ks, "d", F.when(F.col("dense"), slice_).otherwise(F.col("seg")).alias("seg"), "next_seg", "feeds", "dense", "t", "n")
         .repartition(*g_seg)
         .checkpoint()
     )
+    columns = [F.col(ik).alias(k) for k, ik in zip(keys, ks)] + ["d", "b", "start", "carry", "n_before", "n_after"]
+    any_dense, any_feeds = data.agg(F.bool_or("dense"), F.bool_or("feeds")).first()
+    searched = None
+    if any_dense:
+        searched = dense_buckets(data.filter("dense").select(*ks, "d", "t", "n"), [*ks, "d"]).select(*columns)
+        data = data.filter("not dense")
     # Only segments that hand their exit to the next segment need a map; the
     # common single-segment key skips the map and chain steps entirely.  A
     # segment's entry candidates are the times of the bucket just before it.
@@ -306,19 +319,18 @@ def pane_buckets(
             *ks, "d", F.col("next_seg").alias("seg"), F.lit(None).cast("long").alias("next_seg"), "t", F.lit(1).alias("role")
         )
     )
-    maps = _ungroup(
-        walk_in.groupBy(*g_seg).applyInPandas(
-            _segment_map,
-            _grouped_schema(walk_in, g_seg, _fields("lo", "exit", "runs", "first_b", "last_b", "next_seg")),
-        ),
-        g_seg,
-    ).checkpoint()
-
-    if maps.isEmpty():
+    if any_feeds:
+        maps = _ungroup(
+            walk_in.groupBy(*g_seg).applyInPandas(
+                _segment_map,
+                _grouped_schema(walk_in, g_seg, _fields("lo", "exit", "runs", "first_b", "last_b", "next_seg")),
+            ),
+            g_seg,
+        ).checkpoint()
+        assign_in = _resolved(data, maps, ks, g_seg, fan_in)
+    else:
         # no segment hands an exit to another: every walk starts from "no pane open"
         assign_in = data.select(*g_seg, "t", "n", F.lit(None).cast("long").alias("entry"))
-    else:
-        assign_in = _resolved(data, maps, ks, g_seg, fan_in)
     buckets = _ungroup(
         assign_in.groupBy(*g_seg).applyInPandas(
             _segment_buckets,
@@ -326,9 +338,8 @@ def pane_buckets(
         ),
         g_seg,
     )
-    return buckets.select(
-        *[F.col(ik).alias(k) for k, ik in zip(keys, ks)], "d", "b", "start", "carry", "n_before", "n_after"
-    )
+    buckets = buckets.select(*columns)
+    return buckets if searched is None else buckets.unionByName(searched)
 
 
 def _resolved(data: DataFrame, maps: DataFrame, ks: list[str], g_seg: list[str], fan_in: int) -> DataFrame:
