@@ -3,6 +3,7 @@
 import datetime as dt
 
 from tests.test_small_logs import message
+from tidewire.plans import relay_jobs
 from tidewire.schema import MESSAGES, SUBSCRIPTIONS, TEXT_LINES
 from tidewire.streaming.late_lines import read_late_lines, start_late_lines
 from tidewire.streaming.nightly_fleet import NightlyFleetRelay
@@ -49,3 +50,17 @@ def test_a_line_is_late_by_its_own_times_across_restarts(spark, scratch):
         found = read_late_lines(spark, out).collect()
         assert {(r.line_id, r.folder, r.text) for r in found} == want and len(found) == len(want)
         assert {(r.window_start, r.window_end) for r in found} == {(ten, ten + dt.timedelta(hours=1))}
+
+
+def test_jobs_with_a_named_root_add_what_the_log_has_gained(spark, scratch):
+    def grow(*rows):
+        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.mode("append").parquet(scratch + "/topic_messages.parquet")
+
+    jobs = [relay_jobs.forward_records, relay_jobs.relay_job, relay_jobs.publish_messages, relay_jobs.idle_signals, relay_jobs.heartbeat_loop]
+    grow(message(1, 0), message(2, 20), message(3, 22))
+    first = [job(spark, scratch, root=f"{scratch}/{i}").count() for i, job in enumerate(jobs)]
+    assert first == [3, 3 + 1 + 2, 3, 1, 2]
+    grow(message(4, 24), message(5, 40))
+    for _ in range(2):
+        again = [job(spark, scratch, root=f"{scratch}/{i}").count() for i, job in enumerate(jobs)]
+        assert again == [5, 5 + 2 + 3, 5, 2, 3]

@@ -16,7 +16,7 @@ from tidewire.functions.timecols import (
     micros_to_ts,
     seconds_between,
 )
-from tidewire.operators.messages import first_deliveries
+from tidewire.operators.messages import first_deliveries, first_deliveries_with_topic
 from tidewire.operators.ordered import max_before
 
 
@@ -88,7 +88,7 @@ def latency_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
     default accuracy the rank error stays far below one percent."""
     q = F.percentile_approx("latency_seconds", [0.5, 0.95, 0.99], accuracy)
     return (
-        first_deliveries(messages)
+        first_deliveries_with_topic(messages)
         .groupBy("topic", day_of("publish_ts").alias("day"))
         .agg(F.count(F.lit(1)).alias("messages"), q.alias("q"))
         .select("topic", "day", "messages", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
@@ -99,8 +99,8 @@ def backlog_over_time(messages: DataFrame) -> DataFrame:
     """Per subscription and whole UTC minute t: messages published at or
     before t and first delivered after t, and the age of the oldest.
 
-    Each message contributes one row per minute it spends in backlog, so the
-    work is proportional to the backlog reported.
+    Messages that wait over the same minutes are counted together first, so the
+    rows per minute grow with the different waits, not with the traffic.
     """
     first = first_deliveries(messages).select(
         "subscription", micros("publish_ts").alias("p"), micros("first_arrival_ts").alias("a")
@@ -111,10 +111,11 @@ def backlog_over_time(messages: DataFrame) -> DataFrame:
     spans = first.select("subscription", "p", lo.cast("long").alias("lo"), hi.cast("long").alias("hi")).filter(
         F.col("lo") <= F.col("hi")
     )
+    waits = spans.groupBy("subscription", "lo", "hi").agg(F.count(F.lit(1)).alias("n"), F.min("p").alias("p"))
     return (
-        spans.select("subscription", "p", F.explode(F.sequence("lo", "hi", m)).alias("t"))
+        waits.select("subscription", "p", "n", F.explode(F.sequence("lo", "hi", m)).alias("t"))
         .groupBy("subscription", "t")
-        .agg(F.count(F.lit(1)).alias("backlog"), F.min("p").alias("oldest"))
+        .agg(F.sum("n").alias("backlog"), F.min("p").alias("oldest"))
         .select(
             "subscription",
             micros_to_ts("t").alias("minute"),

@@ -19,7 +19,7 @@ from tidewire.operators.relay import forward_records
 
 def panes_with_makeup(messages: DataFrame) -> DataFrame:
     """One row per pane: subscription, pane_seconds, pane_start, n,
-    n_heartbeats, n_distinct and whether a lone row is a heartbeat."""
+    n_heartbeats and n_distinct."""
     tagged = assign_panes(
         messages.select(
             "subscription", "pane_seconds", "_pane_us", "message_id", "arrival_ts", is_heartbeat("payload").alias("_hb")
@@ -33,6 +33,23 @@ def panes_with_makeup(messages: DataFrame) -> DataFrame:
     )
 
 
+#: Rows of one pane are counted below this number, its heartbeats above it.
+_HEARTBEAT = 1 << 32
+
+
+def panes_with_heartbeats(messages: DataFrame) -> DataFrame:
+    """One row per pane: subscription, pane_start, n and n_heartbeats, both
+    counted while the panes are cut, so the rows aren't read again.  Holds for
+    panes of up to four billion rows."""
+    weight = F.lit(1) + is_heartbeat("payload").cast("long") * F.lit(_HEARTBEAT)
+    counts = pane_counts(
+        messages.select("subscription", "arrival_ts", "_pane_us", weight.alias("_w")), F.col("_pane_us"), weight_col="_w"
+    )
+    return counts.select(
+        "subscription", "pane_start", F.pmod("n", F.lit(_HEARTBEAT)).alias("n"), F.shiftright("n", 32).alias("n_heartbeats")
+    )
+
+
 def pane_counts_by_subscription(messages: DataFrame) -> DataFrame:
     """Per pane: raw, heartbeat and distinct-message counts."""
     panes = panes_with_makeup(messages)
@@ -60,7 +77,7 @@ def idle_signals_by_subscription(messages: DataFrame, subscriptions: DataFrame)
     """Panes holding exactly one row, with the registry's signal topic (null
     when unset, unregistered or marked as deleted) and whether the lone row is
     a heartbeat."""
-    panes = panes_with_makeup(messages).filter(F.col("n") == 1)
+    panes = panes_with_heartbeats(messages).filter(F.col("n") == 1)
     sig = (
         subscriptions.select(F.col("sub_name").alias("subscription"), "signal_topic")
         .dropDuplicates(["subscription"])
@@ -110,7 +127,7 @@ def idle_episodes(messages: DataFrame) -> DataFrame:
     Panes per subscription are at least D apart, so the window over one
     subscription's panes is bounded by its time span, not by its traffic.
     """
-    panes = panes_with_makeup(messages).select(
+    panes = panes_with_heartbeats(messages).select(
         "subscription", "pane_start", (F.col("n") == 1).alias("idle"), (F.col("n_heartbeats") == F.col("n")).alias("hb")
     )
     w = Window.partitionBy("subscription").orderBy("pane_start")

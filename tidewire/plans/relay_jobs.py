@@ -1,7 +1,10 @@
 """The relay and its parts over a recorded message log.
 
-Jobs that publish write into a fresh folder under the session's checkpoint
-folder and return what they read back from the topic folders.
+Jobs that publish write topic folders under ``root``, or under a fresh folder in
+the session's checkpoint folder if none is named, and return what they read back.
+Called again with the same root after the log has grown, the streaming jobs
+(``forward_records`` and ``relay_job``) take only the new files; the others put
+the outputs of the whole log in place of the earlier ones.
 """
 
 from __future__ import annotations
@@ -37,9 +40,9 @@ def read_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_named(spark, base_dir, "topic_messages").select(*MESSAGE_COLUMNS)
 
 
-def publish_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+def publish_messages(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Publish every row to the folder of its topic and read the folders back."""
-    root = scratch_dir(spark, "publish_messages")
+    root = root or scratch_dir(spark, "publish_messages")
     publish(messages(spark, base_dir).select("topic", "payload", "attributes"), root, "publish_messages", 0)
     return read_published(spark, root, "publish_messages").select("topic", "payload", "attributes")
 
@@ -76,12 +79,12 @@ def count_per_pane(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAU
     return pane_counts(rows, seconds_to_micros(pane_seconds)).select("subscription", "pane_start", "n")
 
 
-def idle_signals(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAULT_PANE_SECONDS) -> DataFrame:
+def idle_signals(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAULT_PANE_SECONDS, root: str | None = None) -> DataFrame:
     """Publish '1' for every pane holding exactly one row; read the signal
     topic back."""
     rows = messages(spark, base_dir).select("subscription", "arrival_ts")
     signals = relay.idle_signals(pane_counts(rows, seconds_to_micros(pane_seconds)))
-    root = scratch_dir(spark, "idle_signals")
+    root = root or scratch_dir(spark, "idle_signals")
     publish(
         signals.select(F.lit(relay.SIGNAL_TOPIC).alias("topic"), "subscription", "pane_start", "payload", "attributes"),
         root,
@@ -91,23 +94,23 @@ def idle_signals(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAULT
     return read_published(spark, root, "idle_signals").select("subscription", "pane_start", "payload")
 
 
-def heartbeat_loop(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAULT_PANE_SECONDS) -> DataFrame:
+def heartbeat_loop(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAULT_PANE_SECONDS, root: str | None = None) -> DataFrame:
     """Publish one heartbeat per pane into each subscription's input topic
     (the topic of its first row); one pass over the recorded log."""
     rows = messages(spark, base_dir).select("subscription", "topic", "arrival_ts")
     counts = pane_counts(rows.drop("topic"), seconds_to_micros(pane_seconds))
     inputs = rows.groupBy("subscription").agg(F.min(F.struct("arrival_ts", "topic")).getField("topic").alias("topic"))
     beats = relay.heartbeat_messages(counts).join(inputs, "subscription")
-    root = scratch_dir(spark, "heartbeat_loop")
+    root = root or scratch_dir(spark, "heartbeat_loop")
     publish(beats.select("topic", "subscription", "pane_start", "payload", "attributes"), root, "heartbeat_loop", 0)
     return read_published(spark, root, "heartbeat_loop").select("subscription", "pane_start", "payload")
 
 
-def forward_records(spark: SparkSession, base_dir: str) -> DataFrame:
+def forward_records(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Relay every non-heartbeat payload of the log to the record topic with
     the stateless streaming job (available-now trigger, checkpointed), and
     read the record topic back."""
-    root = scratch_dir(spark, "forward_records")
+    root = root or scratch_dir(spark, "forward_records")
     query = start_forward_records(spark, table_path(base_dir, "topic_messages"), root + "/topics", root + "/checkpoint")
     query.awaitTermination()
     return read_published(spark, root + "/topics", "forward_records").select(
@@ -115,11 +118,11 @@ def forward_records(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def relay_job(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAULT_PANE_SECONDS) -> DataFrame:
+def relay_job(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAULT_PANE_SECONDS, root: str | None = None) -> DataFrame:
     """The whole relay replayed as a stream over the recorded log: records,
     idle signals and heartbeats, published to their three topic folders from
     checkpointed micro-batches, and read back."""
-    root = scratch_dir(spark, "relay")
+    root = root or scratch_dir(spark, "relay")
     job = RecordedRelay(spark, root + "/topics", root + "/panes", pane_seconds)
     start_recorded_relay(spark, table_path(base_dir, "topic_messages"), job, root + "/checkpoint").awaitTermination()
     job.flush()
@@ -137,11 +140,11 @@ def relay_batch(spark: SparkSession, base_dir: str, pane_seconds: int = DEFAULT_
     )
 
 
-def relay_fleet(spark: SparkSession, base_dir: str) -> DataFrame:
+def relay_fleet(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Every subscription's relay under its registry settings, published to
     each configured topic folder and read back."""
     outs = fleet_outputs(fleet_messages(spark, base_dir), subscriptions(spark, base_dir))
-    root = scratch_dir(spark, "relay_fleet")
+    root = root or scratch_dir(spark, "relay_fleet")
     publish(outs.withColumn("topic", F.col("out_topic")), root, "relay_fleet", 0)
     return read_published(spark, root, "relay_fleet").select(
         "subscription", "kind", "out_topic", "pane_start", "message_id", "payload"

@@ -112,7 +112,8 @@ class PaneTable:
             .withColumn("arrival_ts", F.when(F.col("arrival_ts") < F.col("_floor"), too_late.cast("timestamp")).otherwise(F.col("arrival_ts")))
             .select("subscription", "arrival_ts", F.lit(1).cast("long").alias("n"))
         )
-        times = new.unionByName(self._left_by("times", latest, _TIMES))
+        # Read the increment once; from here on, its distinct arrivals are enough.
+        times = new.unionByName(self._left_by("times", latest, _TIMES)).groupBy("subscription", "arrival_ts").agg(F.sum("n").alias("n")).checkpoint()
 
         panes = pane_counts(times, F.lit(self.pane_us), weight_col="n").select("subscription", "pane_start", "n").checkpoint()
         settled = times.groupBy("subscription").agg(micros_to_ts(F.max(micros("arrival_ts")) - self.grace_us).alias("_settled"))
@@ -127,7 +128,7 @@ class PaneTable:
 
         opened = self._left_by("delta", increment_id, _DELTA).groupBy("subscription").agg(F.max("open_from").alias("open_from"))
         left = times.join(opened, "subscription", "left").filter("open_from is null or arrival_ts >= open_from")
-        left.groupBy("subscription", "arrival_ts").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(os.path.join(self.root, f"times={increment_id}"))
+        left.select("subscription", "arrival_ts", "n").write.mode("overwrite").parquet(os.path.join(self.root, f"times={increment_id}"))
         self._mark(increment_id)
         return True
 
