@@ -136,7 +136,7 @@ def _survivors(texts: DataFrame, size: int, lengths: range, least: int, pairs: S
 
     def count(batches):
         """For each batch of texts, one row of keys and counts for each partition."""
-        for batch in in_pieces(batches, 0, 8):
+        for batch in in_pieces(batches, 0, 4):
             p = _Phrases(batch.column(0), batch.column(1))
             at, h = p.single()
             found = [h] if 1 in lengths else []
@@ -187,7 +187,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     sieve = texts.sparkSession.sparkContext.broadcast(sieve_of(known))
 
     def count(batches):
-        for batch in in_pieces(batches, 0, 8):
+        for batch in in_pieces(batches, 0, 4):
             p = _Phrases(batch.column(0), batch.column(1))
             own, every = np.unique(p.language, return_counts=True)
             first, size, n = [], [], []
