@@ -29,6 +29,7 @@ from tidewire.sources.topics import publish, read_published
 from tidewire.streaming.forward import start_forward_records
 from tidewire.streaming.incremental import PaneTable
 from tidewire.streaming.live_relay import live_report, run_until_closed, start_live_relay
+from tidewire.streaming.mended_panes import MendedPaneTable
 from tidewire.streaming.nightly_fleet import NightlyFleetRelay
 from tidewire.streaming.recorded_relay import RecordedRelay, start_recorded_relay
 
@@ -245,6 +246,19 @@ def incremental_pane_counts(
     return table.read()
 
 
+def late_row_corrections(spark: SparkSession, base_dir: str, late_seconds: int = 10, root: str | None = None) -> DataFrame:
+    """Merge the log in two runs, first the rows that arrived within
+    ``late_seconds`` of being published, then all others, and return the panes
+    and idle signals that the second run corrected."""
+    root = root or scratch_dir(spark, "late_rows")
+    rows = fleet_messages(spark, base_dir)
+    late = F.unix_micros("arrival_ts") > F.unix_micros("publish_ts") + F.lit(late_seconds * 1_000_000)
+    table = MendedPaneTable(spark, root + "/panes", root + "/topics")
+    for run, part in enumerate((~late, late)):
+        table.merge(rows.filter(part).select("subscription", "arrival_ts", F.col("_pane_us").alias("pane_us")), run)
+    return table.corrections(1)
+
+
 def _pane_counts(spark: SparkSession, base_dir: str, pane_seconds: int) -> DataFrame:
     rows = messages(spark, base_dir).select("subscription", "arrival_ts")
     return pane_counts(rows, seconds_to_micros(pane_seconds))
