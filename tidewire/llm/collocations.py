@@ -124,6 +124,8 @@ def joined(w: Words, first: np.ndarray, k: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(out.tobytes())]).cast(pa.string())
 
 
+#: Parts of a language whose phrases are ranked apart first.
+_PARTS = 256
 #: A partition's share of all word sequences, at most and on average.
 _MASS = 50_000_000
 def _survivors(texts: DataFrame, size: int, lengths: range, least: int, pairs: Sieve | None = None) -> DataFrame:
@@ -237,13 +239,13 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     cuts = kept.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1))).select("lang", "phrase", "a", "k", part(F.lit(1), F.col("k")).alias("first"), part(F.col("k") + 1, F.col("size") - F.col("k")).alias("rest"))
     for name, column in (("l", "first"), ("r", "rest")):
         cuts = cuts.join(counts.select("lang", F.col("phrase").alias(column), F.col("n").alias(name)), ["lang", column])
-    cuts = cuts.join(counts.filter("phrase = ''").select("lang", "n"), "lang")
+    # Each language is dealt out in parts, from its total to its best phrases.
+    total = counts.filter("phrase = ''").select("lang", "n", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part"))
+    cuts = cuts.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(_PARTS)).cast("int")).join(total, ["lang", "part"])
     wide = "cast({} as decimal(19,0))".format
     cuts = cuts.withColumn("score", F.expr(f"({wide('1000 * a')} * {wide('n')}) div ({wide('l')} * {wide('r')})"))
-    best = cuts.groupBy("lang", "phrase").agg(F.min_by(F.struct("a", "l", "r", "n", "score"), F.struct("score", "k")).alias("best")).select("lang", "phrase", "best.*")
-    # The best of each of many parts of a language first, then the best of those.
-    order, part = [F.desc("score"), F.desc("a"), "phrase"], F.pmod(F.xxhash64("phrase"), F.lit(256))
-    ranked = best.withColumn("part", part)
+    best = cuts.groupBy("lang", "part", "phrase").agg(F.min_by(F.struct("a", "l", "r", "n", "score"), F.struct("score", "k")).alias("best")).select("lang", "part", "phrase", "best.*")
+    order, ranked = [F.desc("score"), F.desc("a"), "phrase"], best
     for by in (["lang", "part"], ["lang"]):
         ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).filter(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
