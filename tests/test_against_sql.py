@@ -66,6 +66,7 @@ JOBS = {
     "resent_text_lines": file_jobs.resent_text_lines,
     "write_windowed_text": file_jobs.write_windowed_text,
     "archive_records_hourly": file_jobs.archive_records_hourly,
+    "archive_lines_by_day": file_jobs.archive_lines_by_day,
 }
 
 TABLES = ["topic_messages", "subscriptions", "topics", "text_lines"]

@@ -9,16 +9,11 @@ every day, so different windows can collide) and ``dated``
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-import uuid
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.functions.timecols import MICROS_PER_SECOND, hhmm_utc, micros, micros_to_ts, stamp_utc
+from tidewire.functions.timecols import MICROS_PER_SECOND, day_of, hhmm_utc, micros, micros_to_ts, stamp_utc
+from tidewire.sources.named_files import file_system_address, folder_name, write_named_text
 
 # Default window length (seconds) and shard count.
 DEFAULT_WINDOW_SECONDS = 3600
@@ -36,12 +31,12 @@ def with_windows(df: DataFrame, ts_col: str, window_seconds: int = DEFAULT_WINDO
     return df.withColumn("window_start", micros_to_ts(start)).withColumn("window_end", micros_to_ts(start + F.lit(w)))
 
 
-def file_name(prefix: str, start: Column, end: Column, shard: Column, num_shards: int, style: str = "hhmm") -> Column:
+def file_name(prefix: str, start: Column, end: Column, shard: Column, num_shards: int | Column, style: str = "hhmm") -> Column:
     """File name of a window's shard.  A prefix that is a directory gives
     names starting with '-'."""
     fmt = {"hhmm": hhmm_utc, "dated": stamp_utc}[style]
     return F.concat(
-        F.lit(prefix + "-"), fmt(start), F.lit("-"), fmt(end), F.lit("-"), shard.cast("string"), F.lit(f"-of-{num_shards}")
+        F.lit(prefix + "-"), fmt(start), F.lit("-"), fmt(end), F.lit("-"), shard.cast("string"), F.lit("-of-"), F.lit(num_shards).cast("string")
     )
 
 
@@ -119,17 +114,6 @@ def resent_text_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
-def _stamp(us: int) -> str:
-    t = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=us)
-    return t.strftime("%Y%m%dT%H%M%S")
-
-
 def write_windowed_text(
     rows: DataFrame,
     out_dir: str,
@@ -139,6 +123,8 @@ def write_windowed_text(
     text_col: str = "text",
     group_cols: tuple[str, ...] = (),
     keep_existing: bool = False,
+    style: str = "dated",
+    by_day: bool = False,
 ) -> DataFrame:
     """Write ``rows`` as text files, one file per (window, shard), and return
     the manifest (group columns, window bounds, shard, num_shards, file path
@@ -150,20 +136,21 @@ def write_windowed_text(
 
     ``rows`` needs ``window_start``/``window_end``; a row without a window
     fails the job.  Rows with null text are not written.  The shard is
-    ``shard_col`` modulo N when given, else a hash of the text.  Each
-    (window, shard) is sent to one task, written once into a staging folder
-    of this write and then renamed to its final ``dated`` name in
-    ``out_dir/<group values>/``; an existing file of that name is never
-    overwritten.  Only file names pass through the driver.
+    ``shard_col`` modulo N when given (0 where that is null), else a hash of the
+    text.  Each (window, shard) is sent to one task, which writes its file in
+    ``out_dir/<group values>/``, with ``by_day`` in a folder per UTC day below
+    that.  An existing file is never overwritten, and nothing is written if two
+    windows would share a file.
     """
-    spark = rows.sparkSession
     if "window_start" not in rows.columns or "window_end" not in rows.columns:
         raise ValueError("write_windowed_text needs window_start and window_end columns")
+    if style == "hhmm" and file_system_address(rows.sparkSession, out_dir).startswith(("hdfs:", "viewfs:")):
+        raise ValueError(f"names in hours and minutes hold colons, which the file system of {out_dir} refuses")
     guard = F.when(
         F.col("window_start").isNull() | F.col("window_end").isNull(), F.raise_error(F.lit("row without a window"))
     )
     window = [*group_cols, "_ws", "_we"]
-    staged = rows.filter(F.col(text_col).isNotNull()).select(
+    placed = rows.filter(F.col(text_col).isNotNull()).select(
         *group_cols,
         F.coalesce(guard.cast("long"), micros("window_start")).alias("_ws"),
         micros("window_end").alias("_we"),
@@ -172,53 +159,27 @@ def write_windowed_text(
     )
     if num_shards is None:
         needed = F.ceil(F.sum(F.octet_length("value") + F.lit(1)) / F.lit(SHARD_BYTES)).cast("int")
-        staged = staged.join(staged.groupBy(*window).agg(needed.alias("_n")), window)
+        sizes = placed.groupBy(*window).agg(needed.alias("_n"))
+        same = [F.col(f"p.{c}").eqNullSafe(F.col(f"s.{c}")) for c in window]
+        placed = placed.alias("p").join(sizes.alias("s"), same).select("p.*", "s._n")
     else:
-        staged = staged.withColumn("_n", F.lit(int(num_shards)))
-    keys = [*window, "_n", "_shard"]
-    staged = staged.select(*window, "_n", F.pmod("_key", "_n").cast("int").alias("_shard"), "value")
-    staging = os.path.join(out_dir, f"_staging-{uuid.uuid4().hex[:12]}")
-    staged.repartition(*keys).write.partitionBy(*keys).text(staging)
-
-    fs, jvm = _jvm_fs(spark, staging)
-    files = fs.globStatus(jvm.org.apache.hadoop.fs.Path(staging + "/" + "/".join(["*"] * len(keys)) + "/part-*"))
-    moves = []
-    for status in files:
-        folders = str(status.getPath().getParent()).split("/")[-len(keys) :]
-        *groups, ws, we, n, shard = (folder.split("=", 1)[1] for folder in folders)
-        name = f"{prefix}-{_stamp(int(ws))}-{_stamp(int(we))}-{shard}-of-{n}"
-        target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, *groups, name)))
-        listed = (*map(unquote, groups), int(ws), int(we), int(shard), int(n), str(target))
-        moves.append((status.getPath(), target, listed))
-    taken = {str(target) for _, target, _ in moves if fs.exists(target)}
-    if taken and not keep_existing:
-        raise FileExistsError(f"refusing to overwrite window files: {sorted(taken)[:3]}")
-    if len({str(target) for _, target, _ in moves}) != len(moves):
-        raise FileExistsError("two (window, shard) pairs map to the same file name")
-    for parent in {str(target.getParent()) for _, target, _ in moves}:
-        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(parent))
-
-    def move(item) -> None:
-        source, target, _ = item
-        if str(target) not in taken and not fs.rename(source, target):
-            raise OSError(f"could not move {source} to {target}")
-
-    # renames are metadata operations; a few threads hide their latency
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        list(pool.map(move, moves))
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-    schema = ", ".join([*(f"`{g}` string" for g in group_cols), "_ws long, _we long, _shard int, _n int, path string"])
-    counts = staged.groupBy(*[F.col(g).cast("string").alias(g) for g in group_cols], "_ws", "_we", "_n", "_shard").agg(
-        F.count(F.lit(1)).alias("n_lines")
-    )
-    return spark.createDataFrame([listed for _, _, listed in moves], schema).join(counts, keys, "left").select(
+        placed = placed.withColumn("_n", F.lit(int(num_shards)))
+    start, end, shard = micros_to_ts("_ws"), micros_to_ts("_we"), F.pmod("_key", "_n").cast("int")
+    folders = [day_of(start).cast("string")] if by_day else []
+    file = file_name(prefix, start, end, F.coalesce(shard, F.lit(0)), F.col("_n"), style)
+    placed = placed.select(
         *group_cols,
-        micros_to_ts("_ws").alias("window_start"),
-        micros_to_ts("_we").alias("window_end"),
-        F.col("_shard").alias("shard"),
+        start.alias("window_start"),
+        end.alias("window_end"),
+        F.coalesce(shard, F.lit(0)).alias("shard"),
         F.col("_n").alias("num_shards"),
-        "path",
-        "n_lines",
+        F.concat_ws("/", *[folder_name(F.col(g)) for g in group_cols], *folders, file).alias("name"),
+        "value",
+    )
+    write_named_text(placed, out_dir, "window_start", keep_existing)
+    path = F.concat(F.lit(out_dir.rstrip("/") + "/"), "name").alias("path")
+    return placed.groupBy(*group_cols, "window_start", "window_end", "shard", "num_shards", path).agg(
+        F.count(F.lit(1)).alias("n_lines")
     )
 
 
@@ -268,3 +229,24 @@ def read_windowed_text(spark: SparkSession, out_dir: str, group_cols: tuple[str,
     return with_file_window(lines, group_cols).select(
         *group_cols, "window_start", "window_end", "num_shards", "shard", "file_name", F.col("value").alias("text")
     )
+
+
+def day_file_sizes(spark: SparkSession, out_dir: str, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """What stands in files written with ``style="hhmm"`` and ``by_day``: one row
+    per window with its files' common name, number of shards, bytes and lines."""
+    reader = window_files_under(spark.read).option("lineSep", "\n")
+    # Hadoop's checksums for local files can't take colons in names
+    reader = reader.option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem").option("fs.file.impl.disable.cache", "true")
+    files = reader.text(out_dir).groupBy(file_path().alias("path")).agg(
+        F.first("_metadata.file_size").alias("size"), F.count(F.lit(1)).alias("lines")
+    )
+    named = r"([^/]+/[^/]*-(\d\d:\d\d)-\d\d:\d\d)-\d+-of-(\d+)$"
+    stem = F.regexp_extract("path", named, 1)
+    start = F.concat(F.substring_index(stem, "/", 1), F.lit(" "), F.regexp_extract("path", named, 2), F.lit("Z"))
+    begins = micros(F.to_timestamp(start, "yyyy-MM-dd HH:mmX"))
+    return files.groupBy(
+        micros_to_ts(begins).alias("window_start"),
+        micros_to_ts(begins + F.lit(window_seconds * MICROS_PER_SECOND)).alias("window_end"),
+        stem.alias("file_stem"),
+        F.regexp_extract("path", named, 3).cast("int").alias("num_shards"),
+    ).agg(F.sum("size").alias("n_bytes"), F.sum("lines").alias("n_lines"))

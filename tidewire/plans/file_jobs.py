@@ -62,6 +62,20 @@ def stream_late_window_rows(
     return read_late_lines(spark, os.path.join(out, "lines"))
 
 
+def archive_lines_by_day(spark: SparkSession, base_dir: str, num_shards: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the text lines into hourly files named by hours and minutes, in a
+    folder per day, and return what each window's files hold.  Without
+    ``num_shards`` a window gets as many files as its text needs."""
+    out = out_dir or scratch_dir(spark, "lines_by_day")
+    lines = window_files.with_windows(text_lines(spark, base_dir), "emitted_ts").withColumn(
+        "spread", F.xxhash64("line_id", "received_ts", "text")
+    )
+    window_files.write_windowed_text(
+        lines, out, num_shards=num_shards, prefix="part", shard_col="spread", style="hhmm", by_day=True
+    )
+    return window_files.day_file_sizes(spark, out)
+
+
 def archive_records_hourly(spark: SparkSession, base_dir: str, num_shards: int | None = 4, out_dir: str | None = None) -> DataFrame:
     """Archive each forwarded message once (its earliest delivery) into
     hourly files by publish time, per subscription and shard.  Each line is a

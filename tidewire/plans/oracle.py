@@ -459,6 +459,15 @@ SELECT subscription, {ts("(epoch_us(publish_ts) // 3600000000) * 3600000000")} A
        {ts("(epoch_us(publish_ts) // 3600000000) * 3600000000 + 3600000000")} AS window_end,
        message_id, {decoded("pl")} AS text FROM f"""
 
+# Without a fixed number of shards, a window under 256 MB has one.
+LINES_BY_DAY_SQL = f"""
+WITH l AS (SELECT text, (epoch_us(emitted_ts) // 3600000000) * 3600000000 AS ws FROM text_lines WHERE text IS NOT NULL)
+SELECT {ts("ws")} AS window_start, {ts("ws + 3600000000")} AS window_end,
+       strftime(make_timestamp(ws), '%Y-%m-%d/part-%H:%M-') || strftime(make_timestamp(ws + 3600000000), '%H:%M') AS file_stem,
+       1 AS num_shards, CAST(sum(strlen(text) + 1) AS BIGINT) AS n_bytes,
+       CAST(sum(length(text) - length(replace(text, chr(10), '')) + 1) AS BIGINT) AS n_lines
+FROM l GROUP BY ws"""
+
 ORACLE_SQL: dict[str, str] = {
     "read_messages": READ_MESSAGES_SQL,
     "publish_messages": PUBLISHED_MESSAGES_SQL,
@@ -513,4 +522,5 @@ ORACLE_SQL: dict[str, str] = {
     "resent_text_lines": RESENT_SQL,
     "write_windowed_text": WINDOWED_TEXT_SQL,
     "archive_records_hourly": ARCHIVE_SQL,
+    "archive_lines_by_day": LINES_BY_DAY_SQL,
 }
