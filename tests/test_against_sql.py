@@ -66,6 +66,8 @@ JOBS = {
     "resent_text_lines": file_jobs.resent_text_lines,
     "write_windowed_text": file_jobs.write_windowed_text,
     "archive_records_hourly": file_jobs.archive_records_hourly,
+    "latest_record_per_key": relay_jobs.latest_record_per_key,
+    "pane_length_what_if": report_jobs.pane_length_what_if,
     "archive_lines_by_day": file_jobs.archive_lines_by_day,
 }
 

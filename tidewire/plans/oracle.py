@@ -468,6 +468,25 @@ SELECT {ts("ws")} AS window_start, {ts("ws + 3600000000")} AS window_end,
        CAST(sum(length(text) - length(replace(text, chr(10), '')) + 1) AS BIGINT) AS n_lines
 FROM l GROUP BY ws"""
 
+LATEST_RECORDS_SQL = f"""
+WITH r AS (SELECT *, coalesce(payload, ''::BLOB) AS pl FROM topic_messages WHERE ordering_key IS NOT NULL AND NOT {heartbeat()}),
+n AS (SELECT *, row_number() OVER (PARTITION BY topic, ordering_key
+             ORDER BY publish_ts DESC, encode(message_id) DESC, pl DESC) AS place FROM r)
+SELECT topic, ordering_key, message_id, publish_ts, {decoded("pl")} AS text FROM n WHERE place = 1"""
+
+# Lists every pane, empty ones included, and looks at each.
+PANE_LENGTHS_SQL = f"""
+WITH r AS (SELECT subscription, epoch_us(arrival_ts) AS us FROM topic_messages WHERE NOT {heartbeat()}),
+s AS (SELECT subscription, min(us) AS first FROM r GROUP BY ALL),
+d AS (SELECT unnest([5, 10, 30, 60, 300, 600]) AS pane_seconds),
+p AS (SELECT subscription, pane_seconds, unnest(range(((SELECT max(us) FROM r) - first) // (pane_seconds * 1000000) + 1)) AS k FROM s, d),
+c AS (SELECT subscription, pane_seconds, (us - first) // (pane_seconds * 1000000) AS k, count(*) AS n
+      FROM r JOIN s USING (subscription), d GROUP BY ALL),
+f AS (SELECT subscription, pane_seconds, k, coalesce(n, 0) + (k > 0)::INTEGER = 1 AS signal FROM p LEFT JOIN c USING (subscription, pane_seconds, k)),
+g AS (SELECT *, signal AND NOT lag(signal, 1, false) OVER (PARTITION BY subscription, pane_seconds ORDER BY k) AS begins FROM f)
+SELECT subscription, pane_seconds, count(*) AS panes, count(*) FILTER (WHERE signal) AS signals, count(*) FILTER (WHERE begins) AS silences
+FROM g GROUP BY ALL"""
+
 ORACLE_SQL: dict[str, str] = {
     "read_messages": READ_MESSAGES_SQL,
     "publish_messages": PUBLISHED_MESSAGES_SQL,
@@ -522,5 +541,7 @@ ORACLE_SQL: dict[str, str] = {
     "resent_text_lines": RESENT_SQL,
     "write_windowed_text": WINDOWED_TEXT_SQL,
     "archive_records_hourly": ARCHIVE_SQL,
+    "latest_record_per_key": LATEST_RECORDS_SQL,
+    "pane_length_what_if": PANE_LENGTHS_SQL,
     "archive_lines_by_day": LINES_BY_DAY_SQL,
 }

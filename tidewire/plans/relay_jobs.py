@@ -28,6 +28,7 @@ from tidewire.sources.tables import read_named, read_table, table_path
 from tidewire.sources.topics import publish, read_published
 from tidewire.streaming.forward import start_forward_records
 from tidewire.streaming.incremental import PaneTable
+from tidewire.streaming.latest_records import LatestRecords, start_latest_records
 from tidewire.streaming.live_relay import live_report, run_until_closed, start_live_relay
 from tidewire.streaming.mended_panes import MendedPaneTable
 from tidewire.streaming.nightly_fleet import NightlyFleetRelay
@@ -285,3 +286,13 @@ def heartbeat_messages(spark: SparkSession, base_dir: str, pane_seconds: int = D
     return relay.heartbeat_messages(_pane_counts(spark, base_dir, pane_seconds)).select(
         "subscription", "pane_start", "payload", "attributes"
     )
+
+
+def latest_record_per_key(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Newest message of every topic and ordering key, from the log read as a
+    stream.  Called again with the same root, it takes only the new files."""
+    root = root or scratch_dir(spark, "latest_records")
+    table = LatestRecords(spark, f"{root}/table")
+    stream = read_named(spark, base_dir, "topic_messages", stream=True)
+    start_latest_records(spark, stream, table, f"{root}/checkpoint").awaitTermination()
+    return table.read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.timecols import MICROS_PER_DAY, MICROS_PER_HOUR
-from tidewire.operators import delivery, forecast, pane_reports, registry, sampling, silences, traffic
+from tidewire.operators import delivery, forecast, loop_replay, pane_reports, registry, sampling, silences, traffic
 from tidewire.operators.panes import DEFAULT_PANE_SECONDS, pane_counts, seconds_to_micros
 from tidewire.plans.common import fleet_messages, messages, subscriptions, topics
 
@@ -173,3 +173,8 @@ def traffic_forecast(spark: SparkSession, base_dir: str, days: int = 7) -> DataF
     target = (last // MICROS_PER_DAY + 1) * MICROS_PER_DAY
     covered = min(days, target // MICROS_PER_DAY - first // MICROS_PER_DAY)
     return forecast.traffic_forecast(hourly, target - covered * MICROS_PER_DAY, covered, target)
+
+
+def pane_length_what_if(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Idle signals of the heartbeat loop under pane lengths from 5 s to 10 min."""
+    return loop_replay.pane_length_what_if(messages(spark, base_dir))
