@@ -1,9 +1,13 @@
 """Language of made-up texts whose letters, declarations and hosts differ."""
 
 import random
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from tests.llm.made_up import frame
-from tidewire.llm.languages import identify_languages, page_evidence
+from tidewire.llm.languages import TextModel, identify_languages, page_evidence
 
 SYLLABLES = {"en": "th er ing and ou", "de": "sch ein ung ich keit", "fr": "eau ré que tion oi"}
 
@@ -49,3 +53,17 @@ def test_page_evidence(spark):
     got = {r.page_id: r for r in page_evidence(pages).collect()}
     assert (got[1].host, got[1].suffix, got[1].declared, got[1].text.split()) == ("blog.example.org", "org", "fr", ["texte"])
     assert got[2].host is None and got[2].declared is None
+
+
+def test_long_texts_take_little_memory():
+    scores = np.random.default_rng(1).random((3, 1 << 18))
+    model = TextModel(["de", "en", "fr"], scores, np.ones(3) / 3)
+    part = "made-up text, été "
+    tracemalloc.start()
+    logs, n = model.evidence(pa.array(["ab", part * 400_000, None, part]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * len(part.encode()) * 400_000
+    short, m = model.evidence(pa.array([part, part * 2]))
+    assert n.tolist() == [0, m[0] + 399_999 * (m[1] - m[0]), 0, m[0]]
+    np.testing.assert_allclose(logs[[1, 3]], [short[0] + 399_999 * (short[1] - short[0]), short[0]])
