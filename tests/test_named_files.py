@@ -7,8 +7,11 @@ import os
 
 import pytest
 
+from tests.test_small_logs import message
 from tidewire.operators.window_files import day_file_sizes, read_windowed_text, with_windows, write_windowed_text
-from tidewire.sources.named_files import write_named_text
+from tidewire.plans.file_jobs import archive_records_hourly
+from tidewire.schema import MESSAGES
+from tidewire.sources.named_files import read_named_lines, write_named_text
 
 LINES = "line_id long, emitted_ts timestamp, text string"
 
@@ -85,3 +88,31 @@ def test_groups_keep_their_names(spark, scratch):
     write_windowed_text(lines, os.path.join(scratch, "out"), num_shards=None, group_cols=("team",))
     back = read_windowed_text(spark, os.path.join(scratch, "out"), ("team",)).collect()
     assert sorted((r.team, r.text) for r in back) == sorted((n, n) for n in names)
+
+
+def test_rows_are_made_once(spark, scratch):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(50).selectExpr("string(id % 7) AS name", "'text' AS value", "1 AS job")
+    write_named_text(rows.mapInArrow(count, rows.schema), os.path.join(scratch, "out"), "job")
+    assert made.value == 50
+    assert sorted(_files(os.path.join(scratch, "out"))) == list("0123456")
+
+
+def test_lines_are_read_by_path(spark, scratch):
+    rows = [("a b/x-of-1", "é\r"), ("a b/x-of-1", ""), ("_c/x-of-1", "long " * 500_000), ("y", "other")]
+    write_named_text(spark.createDataFrame([(*r, 1) for r in rows], "name string, value string, job int"), scratch, "job")
+    found = [(os.path.relpath(r.path, scratch), r.value) for r in read_named_lines(spark, scratch, "-of-").collect()]
+    assert sorted(found) == sorted(rows[:3])
+
+
+def test_archive_keeps_every_subscription(spark, scratch):
+    names = ["plain", "_hidden", "a b+c", "é/ü"]
+    log = [message(i, 60 * i, subscription=name) for i, name in enumerate(names)]
+    spark.createDataFrame(log, MESSAGES).write.parquet(scratch + "/topic_messages.parquet")
+    assert sorted(r.subscription for r in archive_records_hourly(spark, scratch).collect()) == sorted(names)

@@ -198,10 +198,11 @@ def window_files_under(reader: DataFrameReader) -> DataFrameReader:
     return reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*-of-*")
 
 
-def with_file_window(rows: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+def with_file_window(rows: DataFrame, group_cols: tuple[str, ...] = (), path: Column | None = None) -> DataFrame:
     """Rows read from window files with what their file's path tells: group
-    columns, window bounds, num_shards, shard and file name."""
-    parts = F.split(file_path(), "/")
+    columns, window bounds, num_shards, shard and file name.  ``path`` is needed
+    where Spark's readers don't know it."""
+    parts = F.split(file_path() if path is None else path, "/")
     name = F.element_at(parts, -1)
 
     def piece(i: int) -> Column:

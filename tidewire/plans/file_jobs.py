@@ -12,6 +12,7 @@ from tidewire.functions.payload import decode_payload
 from tidewire.operators import delivery, window_files
 from tidewire.plans.common import messages, text_lines
 from tidewire.session import scratch_dir
+from tidewire.sources.named_files import read_named_lines
 from tidewire.sources.tables import table_path
 from tidewire.streaming.late_lines import read_late_lines, start_late_lines
 
@@ -92,7 +93,7 @@ def archive_records_hourly(spark: SparkSession, base_dir: str, num_shards: int |
         "line", F.to_json(F.struct("message_id", "text"))
     )
     window_files.write_windowed_text(lines, out, num_shards=num_shards, text_col="line", group_cols=("subscription",))
-    back = window_files.window_files_under(spark.read).schema("message_id string, text string").json(out)
-    return window_files.with_file_window(back, ("subscription",)).select(
-        "subscription", "window_start", "window_end", "message_id", "text"
+    back = read_named_lines(spark, out, "-of-").select("path", F.from_json("value", "message_id string, text string").alias("record"))
+    return window_files.with_file_window(back, ("subscription",), F.col("path")).select(
+        "subscription", "window_start", "window_end", "record.message_id", "record.text"
     )

@@ -6,12 +6,14 @@ the names asked for, so nothing has to be renamed once the tasks are done.
 
 from __future__ import annotations
 
+import io
 import os
 import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,14 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
-from tidewire.session import ship_package
+from tidewire.session import checkpoint_dir, ship_package
 
 
 @dataclass
 class Written(WriterCommitMessage):
-    """The files that one task wrote."""
+    """The file that lists what one task wrote."""
 
-    names: list[str]
+    listing: str
 
 
 def _folder(root: str) -> tuple[fs.FileSystem, str]:
@@ -55,7 +57,7 @@ class NamedTextWriter(DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         files, folder = _folder(self.root)
         done: list[str] = []
-        name = draft = out = None
+        name = draft = out = made = None
 
         def finish() -> None:
             if out:
@@ -73,7 +75,9 @@ class NamedTextWriter(DataSourceArrowWriter):
                         name, out = found, None
                         path = os.path.join(folder, name)
                         if not (self.keep_existing and _exists(files, path)):
-                            files.create_dir(os.path.dirname(path))
+                            if made != os.path.dirname(path):
+                                made = os.path.dirname(path)
+                                files.create_dir(made)
                             draft = os.path.join(os.path.dirname(path), f".{uuid.uuid4().hex}")
                             out = files.open_output_stream(draft)
                     if out:
@@ -87,13 +91,25 @@ class NamedTextWriter(DataSourceArrowWriter):
                 out.close()
                 files.delete_file(draft)
             raise
-        return Written(done)
+        # there may be too many names to send them all to the driver
+        listing = f".{uuid.uuid4().hex}"
+        with files.open_output_stream(os.path.join(folder, listing)) as file:
+            file.write("\0".join(done).encode())
+        return Written(listing)
+
+    def commit(self, messages: list[Written | None]) -> None:
+        files, folder = _folder(self.root)
+        for message in filter(None, messages):
+            files.delete_file(os.path.join(folder, message.listing))
 
     def abort(self, messages: list[Written | None]) -> None:
         files, folder = _folder(self.root)
         for message in filter(None, messages):
-            for name in message.names:
+            with files.open_input_stream(os.path.join(folder, message.listing)) as file:
+                names = file.read().decode()
+            for name in filter(None, names.split("\0")):
                 files.delete_file(os.path.join(folder, name))
+        self.commit(messages)
 
 
 class NamedTextFiles(DataSource):
@@ -132,7 +148,8 @@ def _refuse_taken(rows: DataFrame, root: str, owner: str) -> None:
     def taken(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, folder = _folder(root)
         for batch in batches:
-            yield batch[batch["shared"] | [_exists(files, os.path.join(folder, name)) for name in batch["name"]]]
+            found = files.get_file_info([os.path.join(folder, name) for name in batch["name"]])
+            yield batch[batch["shared"] | np.array([f.type != fs.FileType.NotFound for f in found], bool)]
 
     names = rows.groupBy("name").agg((F.min(owner) != F.max(owner)).alias("shared"))
     found = names.mapInPandas(taken, "name string, shared boolean").limit(3).collect()
@@ -154,17 +171,71 @@ def write_named_text(rows: DataFrame, out_dir: str, owner: str, keep_existing: b
     spark = rows.sparkSession
     ship_package(spark)
     root = file_system_address(spark, out_dir)
+    rows = rows.select("name", "value", owner).repartition("name")
     if not keep_existing:
+        # the check and the write both need the rows, which may be costly to make
+        checkpoint_dir(spark)
+        rows = rows.checkpoint()
         _refuse_taken(rows, root, owner)
     files, folder = _folder(root)
     files.create_dir(folder)
     spark.dataSource.register(NamedTextFiles)
     (
         rows.select("name", "value")
-        .repartition("name")
         .sortWithinPartitions("name")
         .write.format("named_text_files")
         .mode("append")
         .options(root=root, keep_existing=str(keep_existing).lower())
         .save()
     )
+
+
+def files_below(spark: SparkSession, folder: str, part: str = "") -> DataFrame:
+    """(path) of every file below ``folder`` whose path holds ``part``, as
+    pyarrow names it.  Tasks list the folders, so a great number of files takes
+    no memory on the driver."""
+    ship_package(spark)
+    root = file_system_address(spark, folder)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, _ = _folder(root)
+        for batch in batches:
+            for top in files.get_file_info(batch.column(0).to_pylist()):
+                below = [top] if top.is_file else files.get_file_info(fs.FileSelector(top.path, recursive=True))
+                paths = [f.path for f in below if f.is_file and part in f.path and f.base_name[0] not in "._"]
+                yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string())], names=["path"])
+
+    files, top = _folder(root)
+    found = files.get_file_info(fs.FileSelector(top, allow_not_found=True))
+    tops = spark.createDataFrame([(f.path,) for f in found if f.base_name[0] != "."], "path string")
+    # paths are short, but what tasks do with them takes long
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return tops.repartition(tasks, "path").mapInArrow(listed, "path string").repartition(tasks, "path")
+
+
+def read_named_lines(spark: SparkSession, folder: str, part: str = "") -> DataFrame:
+    """(path, value) of every line, split at line feeds, of the files below
+    ``folder`` whose paths hold ``part``.  Each task reads many files, which
+    suits small ones."""
+    root = file_system_address(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, _ = _folder(root)
+        paths, lines, size = [], [], 0
+
+        def batch_of_lines() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(lines, pa.binary()).cast(pa.string())], names=["path", "value"])
+
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                with files.open_input_stream(path) as file:
+                    for line in io.BufferedReader(file, 1 << 16):
+                        paths.append(path)
+                        lines.append(line.removesuffix(b"\n"))
+                        size += len(line) + len(path)
+                        if size > 1 << 20:
+                            yield batch_of_lines()
+                            paths, lines, size = [], [], 0
+        yield batch_of_lines()
+
+    return files_below(spark, folder, part).mapInArrow(read, "path string, value string")
