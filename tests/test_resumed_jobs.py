@@ -1,10 +1,12 @@
 """Jobs that go on where an earlier run stopped; the logs are made up for the test."""
 
 import datetime as dt
+import glob
 
 from tests.test_small_logs import message
 from tidewire.plans import relay_jobs
 from tidewire.schema import MESSAGES, SUBSCRIPTIONS, TEXT_LINES
+from tidewire.sources.topics import read_published
 from tidewire.streaming.late_lines import read_late_lines, start_late_lines
 from tidewire.streaming.nightly_fleet import NightlyFleetRelay
 
@@ -35,6 +37,17 @@ def test_panes_open_at_midnight_are_published_by_the_next_run(spark, scratch):
         assert added() == night_1 | night_2 | {("03", "quiet", "signal", 1), ("03", "quiet", "heartbeat", 1)}
 
 
+def test_a_night_adds_one_file_to_each_topic(spark, scratch):
+    registry = spark.createDataFrame([("s", "in/a", 5, True, "records", "signals", 10, False, None)], SUBSCRIPTIONS)
+    log = spark.createDataFrame([message(i, 20 * i) for i in range(40)], MESSAGES).repartition(8)
+    NightlyFleetRelay(spark, scratch).run(log, registry, DAY, last=True)
+    published = glob.glob(scratch + "/topics/topic=*/producer=*/batch=*/*.parquet")
+    assert len(published) == 3
+    found = read_published(spark, scratch + "/topics", "relay_fleet").collect()
+    assert {(r.topic, r.kind) for r in found} == {("records", "record"), ("signals", "signal"), ("in/a", "heartbeat")}
+    assert len(found) == 120 and all(r.payload for r in found)
+
+
 def test_a_line_is_late_by_its_own_times_across_restarts(spark, scratch):
     ten = dt.datetime(2026, 11, 2, 10)
     due = ten + dt.timedelta(minutes=70)

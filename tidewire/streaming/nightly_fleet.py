@@ -19,7 +19,7 @@ from tidewire.functions.timecols import MICROS_PER_DAY, micros
 from tidewire.operators.pane_reports import fleet_pane_outputs, fleet_records
 from tidewire.operators.panes import pane_counts
 from tidewire.operators.registry import with_registry_panes
-from tidewire.sources.topics import publish, read_published
+from tidewire.sources.topics import publish, publish_first, read_published_columns
 
 PRODUCER = "relay_fleet"
 _OPEN = "subscription string, pane_start timestamp, pane_us long, n long, night long"
@@ -33,12 +33,15 @@ class NightlyFleetRelay:
         self.topics = os.path.join(root, "topics")
         self.open = os.path.join(root, "_open")
 
-    def _open_before(self, night: int) -> DataFrame:
-        """Panes that the run before ``night`` left open."""
+    def _nights(self) -> list[int]:
+        """Nights whose run has begun to write."""
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.open)
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         fs.mkdirs(path)
-        nights = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(path)]
+        return [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(path)]
+
+    def _open_before(self, night: int, nights: list[int]) -> DataFrame:
+        """Panes that the run before ``night`` left open."""
         last = max((n for n in nights if n < night), default=None)
         kept = self.spark.read.schema(_OPEN).option("basePath", self.open)
         return kept.parquet(self.open if last is None else os.path.join(self.open, f"night={last}")).filter(
@@ -50,7 +53,8 @@ class NightlyFleetRelay:
         also publishes the panes that are still open."""
         night = (date - dt.date(1970, 1, 1)).days
         rows = with_registry_panes(messages, subscriptions)
-        before = self._open_before(night).select("subscription", "pane_start", "pane_us", F.col("n").alias("n_before"))
+        nights = self._nights()
+        before = self._open_before(night, nights).select("subscription", "pane_start", "pane_us", F.col("n").alias("n_before"))
         # an open pane's start takes part in the cut with weight 0
         arrivals = rows.select("subscription", "arrival_ts", F.col("_pane_us").alias("pane_us"), F.lit(1).alias("w"))
         starts = before.select("subscription", F.col("pane_start").alias("arrival_ts"), "pane_us", F.lit(0).alias("w"))
@@ -65,12 +69,14 @@ class NightlyFleetRelay:
         still_open = panes.filter("open").select("subscription", "pane_start", "pane_us", "n")
         still_open.write.mode("overwrite").parquet(os.path.join(self.open, f"night={night}"))
         outputs = fleet_records(rows, subscriptions).unionByName(fleet_pane_outputs(panes.filter("not open"), subscriptions))
-        publish(outputs.withColumn("topic", F.col("out_topic")), self.topics, PRODUCER, night)
+        # a run that was begun before may have published some topics already
+        put = publish if night in nights else publish_first
+        put(outputs.withColumn("topic", F.col("out_topic")), self.topics, PRODUCER, night)
 
     def added(self) -> DataFrame:
         """Messages that each run added, by date, subscription, kind and topic."""
         return (
-            read_published(self.spark, self.topics, PRODUCER)
+            read_published_columns(self.spark, self.topics, PRODUCER, ["subscription", "kind", "out_topic"])
             .groupBy(
                 F.date_from_unix_date(F.col("batch").cast("int")).alias("run_date"), "subscription", "kind", "out_topic"
             )
